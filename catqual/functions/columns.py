@@ -49,7 +49,8 @@ def count_problem(text: str | Column) -> Column:
 
 def iso_date_prefix(text: str | Column) -> Column:
     """The first ten characters as a valid ``yyyy-MM-dd`` date, else NULL."""
-    return F.try_to_date(F.substring(col(text), 1, 10), "yyyy-MM-dd")
+    head = F.substring(col(text), 1, 10)
+    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def cadence_map(limits: dict[str, int] | None = None) -> Column:

@@ -62,11 +62,23 @@ def score_columns(policy: Policy, overrides: dict[str, Column] | None = None) ->
     return out
 
 
-def score_frame(eligible: DataFrame, measures: DataFrame, as_of: Column,
-                policy: Policy = Policy(), overrides: dict[str, Column] | None = None) -> DataFrame:
-    """Report rows for eligible uids whose pages were all read."""
-    base = (eligible.join(measures.filter(~F.col("failed")), "uid"))
-    base = cat_ops.freshness_fields(base, as_of, policy)
+def dataset_table(catalog: DataFrame, fetches: DataFrame, policy: Policy = Policy(),
+                  uids: DataFrame | None = None) -> DataFrame:
+    """One row per eligible uid (or per uid of ``uids``): catalog fields and the
+    measures of its pages; ``failed`` is NULL when the uid was never fetched."""
+    eligible = cat_ops.eligible(cat_ops.typed_current(catalog), policy)
+    if uids is not None:
+        eligible = eligible.join(uids.select("uid"), "uid", "left_semi")
+        fetches = fetches.join(F.broadcast(uids.select("uid")), "uid", "left_semi")
+    measures = dataset_measures(page_ops.page_results(fetches), policy)
+    return eligible.join(measures, "uid", "left")
+
+
+def score_frame(table: DataFrame, as_of: Column, policy: Policy = Policy(),
+                overrides: dict[str, Column] | None = None) -> DataFrame:
+    """Report rows for the uids of ``dataset_table`` whose pages were all read."""
+    base = cat_ops.freshness_fields(table.filter(F.col("failed") == F.lit(False)), as_of,
+                                    policy)
     exprs = score_columns(policy, overrides)
     staged = base
     for name in ["completeness", "freshness", "traceability", "uniqueness", "availability",
@@ -76,16 +88,23 @@ def score_frame(eligible: DataFrame, measures: DataFrame, as_of: Column,
     return staged.select(*REPORT_COLUMNS)
 
 
+def audit_frame(table: DataFrame, include_unfetched: bool = False) -> DataFrame:
+    """Audit rows of a run from ``dataset_table``: (uid, 'procesado') per scored
+    dataset, (uid, 'fetch failed') per quarantined one and, optionally,
+    (uid, 'not fetched') per eligible dataset without pages."""
+    rows = table if include_unfetched else table.filter(F.col("failed").isNotNull())
+    message = (F.when(F.col("failed").isNull(), MSG_NOT_FETCHED)
+               .when(F.col("failed"), MSG_FETCH_FAILED)
+               .otherwise(MSG_PROCESSED))
+    return rows.select("uid", message.alias("message"))
+
+
 def quality_frame(catalog: DataFrame, fetches: DataFrame, as_of=None,
                   policy: Policy = Policy(), overrides: dict[str, Column] | None = None,
                   uids: DataFrame | None = None) -> DataFrame:
     """The quality report of every scorable eligible dataset (or of ``uids``)."""
-    eligible = cat_ops.eligible(cat_ops.typed_current(catalog), policy)
-    if uids is not None:
-        eligible = eligible.join(uids.select("uid"), "uid", "left_semi")
-        fetches = fetches.join(F.broadcast(uids.select("uid")), "uid", "left_semi")
-    measures = dataset_measures(page_ops.page_results(fetches), policy)
-    return score_frame(eligible, measures, as_of_column(as_of), policy, overrides)
+    table = dataset_table(catalog, fetches, policy, uids)
+    return score_frame(table, as_of_column(as_of), policy, overrides)
 
 
 def as_of_column(as_of) -> Column:
@@ -94,13 +113,5 @@ def as_of_column(as_of) -> Column:
 
 def run_audit(catalog: DataFrame, fetches: DataFrame, policy: Policy = Policy(),
               include_unfetched: bool = False) -> DataFrame:
-    """Audit rows of a run: (uid, 'procesado') per scored dataset and
-    (uid, 'fetch failed') per quarantined one; optionally (uid, 'not fetched')."""
-    eligible = cat_ops.eligible(cat_ops.typed_current(catalog), policy).select("uid")
-    status = page_ops.dataset_fetch_status(page_ops.page_results(fetches)).select("uid", "failed")
-    how = "left" if include_unfetched else "inner"
-    joined = eligible.join(status, "uid", how)
-    message = (F.when(F.col("failed").isNull(), MSG_NOT_FETCHED)
-               .when(F.col("failed"), MSG_FETCH_FAILED)
-               .otherwise(MSG_PROCESSED))
-    return joined.select("uid", message.alias("message"))
+    """Audit rows of a scoring run over these tables."""
+    return audit_frame(dataset_table(catalog, fetches, policy), include_unfetched)

@@ -14,7 +14,7 @@ large share of all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catqual.functions.json_values import parse_items
@@ -41,30 +41,36 @@ def outcome_label(status: Column, good: Column) -> Column:
             .otherwise(F.concat(F.lit("http_"), status.cast("string"))))
 
 
-def page_results(fetches: DataFrame, with_body: bool = False) -> DataFrame:
-    """One row per page: attempts (distinct fetch_ids), good, the chosen good
-    attempt's fetch_id and parsed items (and body if asked), records in it, and
-    last_status = http_status of the page's greatest attempt."""
+def page_results(fetches: DataFrame, with_body: bool = False,
+                 detail: bool = False) -> DataFrame:
+    """One row per page: good (some attempt is good), the chosen good attempt's
+    fetch_id and parsed items (and body if asked) and records in it.
+
+    ``detail`` adds attempts (distinct fetch_ids), page_limit and last_status
+    (http_status of the page's greatest attempt). The scoring path leaves them
+    out so every branch of a plan reads the same page aggregate, and Spark
+    reuses its shuffle instead of parsing the bodies once per branch.
+    """
     att = attempts(fetches)
     fields = [F.col("fetch_id"), F.col("items")]
     if with_body:
         fields.append(F.col("body"))
     chosen = F.max_by(F.when(F.col("good"), F.struct(*fields)),
                       F.struct("good", "attempt", "fetched_at", "fetch_id"))
-    last_status = F.max_by(F.col("http_status"), F.struct("attempt", "fetched_at", "fetch_id"))
-    pages = (att.groupBy("uid", "page_offset")
-             .agg(F.count_distinct("fetch_id").alias("attempts"),
-                  F.bool_or("good").alias("good"),
-                  F.max("page_limit").alias("page_limit"),
-                  chosen.alias("_best"),
-                  last_status.alias("last_status")))
-    cols = [F.col("uid"), F.col("page_offset"), F.col("page_limit"), F.col("attempts"),
-            F.col("good"), F.col("_best.fetch_id").alias("fetch_id"),
-            F.col("_best.items").alias("items"),
-            F.size(F.col("_best.items")).alias("records"),
-            F.col("last_status")]
+    aggs = [F.bool_or("good").alias("good"), chosen.alias("_best")]
+    if detail:
+        aggs += [F.count_distinct("fetch_id").alias("attempts"),
+                 F.max("page_limit").alias("page_limit"),
+                 F.max_by(F.col("http_status"), F.struct("attempt", "fetched_at", "fetch_id"))
+                 .alias("last_status")]
+    pages = att.groupBy("uid", "page_offset").agg(*aggs)
+    cols = [F.col("uid"), F.col("page_offset"), F.col("good"),
+            F.col("_best.fetch_id").alias("fetch_id"), F.col("_best.items").alias("items"),
+            F.size(F.col("_best.items")).alias("records")]
     if with_body:
-        cols.insert(6, F.col("_best.body").alias("body"))
+        cols.append(F.col("_best.body").alias("body"))
+    if detail:
+        cols += [F.col("attempts"), F.col("page_limit"), F.col("last_status")]
     return pages.select(*cols).withColumn(
         "records", F.when(F.col("good"), F.col("records")).cast("int"))
 
@@ -77,33 +83,3 @@ def dataset_fetch_status(pages: DataFrame) -> DataFrame:
                  F.count_if(~F.col("good")).alias("failed_pages"),
                  F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("fetched_rows"))
             .withColumn("failed", F.col("failed_pages") > 0))
-
-
-def variant_records(pages: DataFrame) -> DataFrame:
-    """One row per object of each chosen page body: uid, row_pos =
-    page_offset + index, vrec (map of key to variant value)."""
-    return (pages.filter(F.col("good"))
-            .select("uid", "page_offset", F.posexplode("items").alias("_pos", "vrec"))
-            .select("uid", (F.col("page_offset") + F.col("_pos")).alias("row_pos"), "vrec"))
-
-
-def first_records(pages: DataFrame, cap: int) -> DataFrame:
-    """The records with the ``cap`` smallest row positions of each uid.
-
-    Positions inside a page are contiguous, so this only needs each page's count
-    of records before it: a running sum over a page index without bodies. Only
-    the pages that hold part of the first ``cap`` records are exploded, and only
-    up to the cap.
-    """
-    good = pages.filter(F.col("good"))
-    index = good.select("uid", "page_offset", "records")
-    w = (Window.partitionBy("uid").orderBy("page_offset")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    index = (index.withColumn("_before", F.coalesce(F.sum("records").over(w), F.lit(0)))
-             .filter(F.col("_before") < cap)
-             .select("uid", "page_offset",
-                     F.least(F.col("records"), F.lit(cap) - F.col("_before")).alias("_keep")))
-    kept = good.join(index, ["uid", "page_offset"])
-    return (kept.select("uid", "page_offset",
-                        F.posexplode(F.slice("items", 1, F.col("_keep"))).alias("_pos", "vrec"))
-            .select("uid", (F.col("page_offset") + F.col("_pos")).alias("row_pos"), "vrec"))

@@ -1,118 +1,220 @@
-"""Profiles of datasets in the records form ``(uid, row_pos, vrec)``.
+"""Profiles of many datasets at once, from their landed pages.
 
-Many datasets with different schemas share one table: a dataset's columns are
+Datasets with different schemas share one record stream: a dataset's columns are
 the union of the keys of its records, and a missing cell is an absent key or a
-JSON null. Everything here is computed for all datasets at once, grouped by uid.
-
-``record_groups`` aggregates records on ``(uid, row key)``: the exact content of
-a record, key order ignored. The shuffle is keyed on the content, so one large
-dataset spreads over every task, and a dataset made of one repeated row is
-combined map-side to one row per task. Column statistics come from small
-map-side-combined aggregates on ``(uid, key)``.
+JSON null.
+
+Every profile is one chain of aggregations, never a fork of the record stream,
+so the page bodies are parsed and shuffled exactly once per query:
+
+1. ``record_stream``: one row per record of each good page, plus one status row
+   (no record) per page that failed or is empty, carrying ``bad``.
+2. ``record_groups``: aggregate on ``(uid, row key, null key)``. The row key is
+   the exact content of a record (key order ignored); each record also emits
+   one row per key holding JSON null. The shuffle is keyed on content, so one
+   large dataset spreads over every task, and a dataset made of one repeated
+   row combines map-side to one row per task.
+3. ``key_stats``: each group row contributes to its dataset's columns and to a
+   dataset-level row (column NULL) holding n, r and filled cells; aggregated
+   on ``(uid, column)``, one row per dataset column.
+4. ``dataset_stats``: aggregate on ``uid``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catqual.functions.json_values import null_keys, row_key, text_record, underscore_key
 
 
-def text_records(vrecords: DataFrame) -> DataFrame:
-    """(uid, row_pos, record map<string,string>)."""
-    return vrecords.select("uid", "row_pos", text_record(F.col("vrec")).alias("record"))
-
 
-def record_groups(vrecords: DataFrame) -> DataFrame:
-    """One row per (uid, distinct record content): copies and first_row_pos."""
-    return (vrecords.select("uid", "row_pos", row_key(F.col("vrec")).alias("row_key"))
-            .groupBy("uid", "row_key")
-            .agg(F.count(F.lit(1)).alias("copies"), F.min("row_pos").alias("first_row_pos")))
+def _empty_keys():
+    return F.array().cast(T.ArrayType(T.StringType()))
+
+
+def _no_key():
+    return F.lit(None).cast("string")
+
+
+def record_stream(pages: DataFrame, cap: int | None = None) -> DataFrame:
+    """(uid, bad, row_pos, vrec): records of good pages (all, or the ``cap``
+    smallest row positions of each uid) plus one status row per failed or empty
+    page, with vrec NULL.
+
+    With a cap, a running count of records over each dataset's pages tells how
+    many leading records of each page to keep. The running count is a window
+    over a page index without bodies (one small row per page), joined back on
+    the page key, so no task ever holds all bodies of one large dataset.
+    """
+    if cap is None:
+        base = pages.select("uid", "page_offset", (~F.col("good")).alias("bad"),
+                            F.when(F.col("good"), F.col("items")).alias("items"))
+    else:
+        w = (Window.partitionBy("uid").orderBy("page_offset")
+             .rowsBetween(Window.unboundedPreceding, -1))
+        before = F.coalesce(F.sum("records").over(w), F.lit(0))
+        index = (pages.select("uid", "page_offset", "good", "records")
+                 .withColumn("_before", before)
+                 .filter(~F.col("good") | (F.col("_before") < cap))
+                 .select("uid", "page_offset",
+                         F.greatest(F.least(F.col("records"), F.lit(cap) - F.col("_before")),
+                                    F.lit(0)).alias("_keep")))
+        kept = pages.join(index, ["uid", "page_offset"])
+        base = kept.select("uid", "page_offset", (~F.col("good")).alias("bad"),
+                           F.when(F.col("good"), F.slice("items", 1, F.col("_keep")))
+                           .alias("items"))
+    exploded = base.select("uid", "bad", "page_offset",
+                           F.posexplode_outer("items").alias("_pos", "vrec"))
+    return exploded.select("uid", "bad", (F.col("page_offset") + F.col("_pos")).alias("row_pos"),
+                           "vrec")
+
+
+def text_records(stream: DataFrame) -> DataFrame:
+    """(uid, row_pos, record map<string,string>) for the records of a stream."""
+    return (stream.filter(F.col("vrec").isNotNull())
+            .select("uid", "row_pos", text_record(F.col("vrec")).alias("record")))
+
+
+def record_groups(stream: DataFrame) -> DataFrame:
+    """One row per (uid, row_key, nk): nk NULL rows count every record of that
+    content (copies, first_row_pos); nk = k rows count records holding k as JSON
+    null. Status rows have row_key NULL and copies 0."""
+    vrec = F.col("vrec")
+    keyed = stream.select(
+        "uid", "bad", "row_pos",
+        F.when(vrec.isNotNull(), row_key(vrec)).alias("row_key"),
+        F.explode(F.concat(F.array(_no_key()),
+                           F.coalesce(null_keys(vrec), _empty_keys()))).alias("nk"))
+    return (keyed.groupBy("uid", "row_key", "nk")
+            .agg(F.count("row_key").alias("copies"),
+                 F.min("row_pos").alias("first_row_pos"),
+                 F.bool_or("bad").alias("bad")))
 
 
 def duplicate_groups(groups: DataFrame) -> DataFrame:
-    """Groups of two or more equal records."""
-    return (groups.filter(F.col("copies") > 1)
+    """Groups of two or more equal records: (uid, first_row_pos, copies)."""
+    return (groups.filter(F.col("nk").isNull() & (F.col("copies") > 1))
             .select("uid", "first_row_pos", "copies"))
 
 
-def key_stats(vrecords: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per (uid, column): non_null = records holding a non-null value,
-    null_valued = records holding JSON null; present = both."""
-    non_null = (groups.select("uid", "copies",
-                              F.explode(F.col("row_key.key")).alias("column"))
-                .groupBy("uid", "column").agg(F.sum("copies").alias("non_null")))
-    nulls = (vrecords.select("uid", F.explode(null_keys(F.col("vrec"))).alias("column"))
-             .groupBy("uid", "column").agg(F.count(F.lit(1)).alias("null_valued")))
-    return (non_null.join(nulls, ["uid", "column"], "full")
-            .select("uid", "column",
-                    F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
-                    F.coalesce("null_valued", F.lit(0)).cast("long").alias("null_valued"))
-            .withColumn("present", F.col("non_null") + F.col("null_valued")))
-
-
-def group_measures(groups: DataFrame) -> DataFrame:
-    """Per uid: n records, r records in duplicate groups, cells holding a value."""
-    return (groups.groupBy("uid")
-            .agg(F.sum("copies").cast("long").alias("n"),
-                 F.sum(F.when(F.col("copies") > 1, F.col("copies")).otherwise(0))
-                 .cast("long").alias("r"),
-                 F.sum(F.col("copies") * F.size("row_key")).cast("long").alias("filled")))
-
-
-def measures(vrecords: DataFrame) -> DataFrame:
-    """Per uid with records: n, c (distinct keys), z (missing cells), r."""
-    groups = record_groups(vrecords)
-    keys = key_stats(vrecords, groups).groupBy("uid").agg(F.count(F.lit(1)).alias("c"))
-    return (group_measures(groups).join(keys, "uid", "left")
-            .select("uid", "n", F.coalesce("c", F.lit(0)).cast("long").alias("c"),
-                    (F.col("n") * F.coalesce("c", F.lit(0)) - F.col("filled"))
-                    .cast("long").alias("z"),
-                    "r"))
-
-
-def column_profile(vrecords: DataFrame) -> DataFrame:
-    """Per (uid, column): present, non_null and rows (records of the uid)."""
-    groups = record_groups(vrecords)
-    rows = groups.groupBy("uid").agg(F.sum("copies").cast("long").alias("rows"))
-    return key_stats(vrecords, groups).join(rows, "uid")
-
-
-def schema_drift(vrecords: DataFrame) -> DataFrame:
-    """Per uid: rows, columns (keys seen), key_sets (distinct non-null key sets)
-    and common_columns (keys non-null in every record)."""
-    groups = record_groups(vrecords)
-    rows = groups.groupBy("uid").agg(F.sum("copies").cast("long").alias("rows"))
-    key_sets = (groups.select("uid", F.col("row_key.key").alias("ks")).distinct()
-                .groupBy("uid").agg(F.count(F.lit(1)).alias("key_sets")))
-    keys = key_stats(vrecords, groups).join(rows, "uid")
-    cols = keys.groupBy("uid").agg(
-        F.count(F.lit(1)).alias("columns"),
-        F.count_if(F.col("non_null") == F.col("rows")).alias("common_columns"))
-    return (rows.join(key_sets, "uid").join(cols, "uid", "left")
-            .select("uid", "rows",
-                    F.coalesce("columns", F.lit(0)).cast("long").alias("columns"),
-                    F.col("key_sets").cast("long"),
-                    F.coalesce("common_columns", F.lit(0)).cast("long").alias("common_columns")))
-
-
-def sample_measures(vrecords: DataFrame) -> DataFrame:
-    """Measures of the original run over a (capped) sample: sample_rows, c, z
-    (cells missing in the sample) and r under the underscore row key."""
-    recs = vrecords.select("uid", text_record(F.col("vrec")).alias("record"))
-    keyed = recs.select("uid", underscore_key(F.col("record")).alias("ukey"),
-                        F.size(F.map_filter("record", lambda k, v: v.isNotNull())).alias("filled"))
-    by_key = (keyed.groupBy("uid", "ukey")
-              .agg(F.count(F.lit(1)).alias("cnt"), F.sum("filled").alias("filled")))
-    per_uid = by_key.groupBy("uid").agg(
-        F.sum("cnt").cast("long").alias("sample_rows"),
-        F.sum(F.when(F.col("cnt") > 1, F.col("cnt")).otherwise(0)).cast("long").alias("r"),
-        F.sum("filled").cast("long").alias("filled"))
-    keys = (recs.select("uid", F.explode(F.map_keys("record")).alias("column"))
-            .distinct().groupBy("uid").agg(F.count(F.lit(1)).alias("c")))
-    return (per_uid.join(keys, "uid", "left")
-            .select("uid", "sample_rows", F.coalesce("c", F.lit(0)).cast("long").alias("c"),
-                    (F.col("sample_rows") * F.coalesce("c", F.lit(0)) - F.col("filled"))
-                    .cast("long").alias("z"),
-                    "r"))
+def _contributions(groups: DataFrame, key_sets: bool) -> DataFrame:
+    copies = F.col("copies")
+    primary = F.col("nk").isNull()
+    keys = F.coalesce(F.col("row_key.key"), _empty_keys())
+    zero = F.lit(0).cast("long")
+    fields = ["column", "n", "r", "filled", "non_null", "null_valued", "bad", "key_set"]
+
+    def row(column, n, r, filled, non_null, null_valued, bad, key_set):
+        return F.struct(column.alias("column"), n.alias("n"), r.alias("r"),
+                        filled.alias("filled"), non_null.alias("non_null"),
+                        null_valued.alias("null_valued"), bad.alias("bad"),
+                        key_set.alias("key_set"))
+
+    key_set = (F.when(F.col("row_key").isNotNull(), keys) if key_sets
+               else F.lit(None).cast(T.ArrayType(T.StringType())))
+    no_set = F.lit(None).cast(T.ArrayType(T.StringType()))
+    dataset_row = row(_no_key(), copies, F.when(copies > 1, copies).otherwise(zero),
+                      copies * F.coalesce(F.size(keys), F.lit(0)), zero, zero,
+                      F.col("bad"), key_set)
+    per_key = F.transform(keys, lambda k: row(k, zero, zero, zero, copies, zero,
+                                              F.lit(False), no_set))
+    null_row = row(F.col("nk"), zero, zero, zero, zero, copies, F.lit(False), no_set)
+    rows = F.when(primary, F.concat(F.array(dataset_row), per_key)).otherwise(F.array(null_row))
+    return groups.select("uid", F.explode(rows).alias("x")).select(
+        "uid", *[F.col(f"x.{f}").alias(f) for f in fields])
+
+
+def key_stats(groups: DataFrame, key_sets: bool = False) -> DataFrame:
+    """One row per (uid, column) plus one per uid with column NULL that holds
+    n, r, filled, bad (and key_sets when asked); per column: non_null,
+    null_valued."""
+    aggs = [F.sum("n").cast("long").alias("n"), F.sum("r").cast("long").alias("r"),
+            F.sum("filled").cast("long").alias("filled"),
+            F.sum("non_null").cast("long").alias("non_null"),
+            F.sum("null_valued").cast("long").alias("null_valued"),
+            F.bool_or("bad").alias("bad")]
+    if key_sets:
+        aggs.append(F.count_distinct("key_set").alias("key_sets"))
+    return _contributions(groups, key_sets).groupBy("uid", "column").agg(*aggs)
+
+
+def dataset_stats(stream: DataFrame, key_sets: bool = False) -> DataFrame:
+    """Per uid of the stream: failed, n, c (distinct keys), z (missing cells), r
+    (records in duplicate groups); with ``key_sets`` also key_sets and
+    common_columns (keys non-null in every record)."""
+    ks = key_stats(record_groups(stream), key_sets)
+    is_ds = F.col("column").isNull()
+    aggs = [F.max(F.when(is_ds, F.col("n"))).alias("n"),
+            F.max(F.when(is_ds, F.col("r"))).alias("r"),
+            F.max(F.when(is_ds, F.col("filled"))).alias("filled"),
+            F.coalesce(F.max(F.when(is_ds, F.col("bad"))), F.lit(False)).alias("failed"),
+            F.count(F.col("column")).alias("c")]
+    if key_sets:
+        aggs += [F.max(F.when(is_ds, F.col("key_sets"))).alias("key_sets"),
+                 F.count_if(~is_ds & (F.col("non_null") == F.col("_rows"))).alias("common_columns")]
+        ks = ks.withColumn("_rows", F.max(F.when(is_ds, F.col("n"))).over(Window.partitionBy("uid")))
+    per_uid = ks.groupBy("uid").agg(*aggs)
+    out = per_uid.select(
+        "uid", "failed",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.col("c").cast("long").alias("c"),
+        (F.coalesce("n", F.lit(0)) * F.col("c") - F.coalesce("filled", F.lit(0)))
+        .cast("long").alias("z"),
+        F.coalesce("r", F.lit(0)).cast("long").alias("r"),
+        *([F.col("key_sets").cast("long"), F.col("common_columns").cast("long")]
+          if key_sets else []))
+    return out
+
+
+def column_profile(stream: DataFrame) -> DataFrame:
+    """Per (uid, column): present, non_null, null_valued and rows (records of
+    the uid)."""
+    ks = key_stats(record_groups(stream))
+    rows = F.max(F.when(F.col("column").isNull(), F.col("n"))).over(Window.partitionBy("uid"))
+    return (ks.withColumn("rows", F.coalesce(rows, F.lit(0)).cast("long"))
+            .filter(F.col("column").isNotNull())
+            .select("uid", "column", (F.col("non_null") + F.col("null_valued")).alias("present"),
+                    "non_null", "null_valued", "rows"))
+
+
+def schema_drift(stream: DataFrame) -> DataFrame:
+    """Per uid with records: rows, columns (keys seen), key_sets (distinct
+    non-null key sets) and common_columns (keys non-null in every record)."""
+    stats = dataset_stats(stream, key_sets=True).filter(F.col("n") > 0)
+    return stats.select("uid", F.col("n").alias("rows"), F.col("c").alias("columns"),
+                        "key_sets", "common_columns")
+
+
+def sample_stats(stream: DataFrame) -> DataFrame:
+    """Measures of the original run over a (capped) record stream: failed, n, c,
+    z (cells missing in the sample) and r under the underscore row key.
+
+    Each record emits one row per key (present or null) besides its own, which
+    is bounded because the stream is capped per dataset."""
+    vrec = F.col("vrec")
+    record = text_record(vrec)
+    keyed = stream.select(
+        "uid", "bad",
+        F.when(vrec.isNotNull(), underscore_key(record)).alias("ukey"),
+        F.when(vrec.isNotNull(),
+               F.size(F.map_filter(record, lambda k, v: v.isNotNull()))).alias("filled"),
+        F.explode(F.concat(F.array(_no_key()), F.coalesce(F.map_keys(vrec), _empty_keys())))
+        .alias("nk"))
+    groups = (keyed.groupBy("uid", "ukey", "nk")
+              .agg(F.count("ukey").alias("cnt"), F.sum("filled").alias("filled"),
+                   F.bool_or("bad").alias("bad")))
+    primary = F.col("nk").isNull()
+    per_uid = groups.groupBy("uid").agg(
+        F.sum(F.when(primary, F.col("cnt"))).alias("n"),
+        F.sum(F.when(primary & (F.col("cnt") > 1), F.col("cnt"))).alias("r"),
+        F.sum(F.when(primary, F.col("filled"))).alias("filled"),
+        F.count_distinct(F.col("nk")).alias("c"),
+        F.coalesce(F.bool_or(F.when(primary, F.col("bad"))), F.lit(False)).alias("failed"))
+    return per_uid.select(
+        "uid", "failed", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.col("c").cast("long").alias("c"),
+        (F.coalesce("n", F.lit(0)) * F.col("c") - F.coalesce("filled", F.lit(0)))
+        .cast("long").alias("z"),
+        F.coalesce("r", F.lit(0)).cast("long").alias("r"))

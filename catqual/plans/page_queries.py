@@ -13,12 +13,14 @@ from catqual.policy import MSG_FETCH_FAILED, PAGE_SIZE
 from catqual.sources.tables import Tables
 
 
-def _pages(spark: SparkSession, tables_dir: str, with_body: bool = False) -> DataFrame:
-    return page_ops.page_results(Tables(spark, tables_dir).fetches(), with_body=with_body)
+def _pages(spark: SparkSession, tables_dir: str, with_body: bool = False,
+           detail: bool = False) -> DataFrame:
+    return page_ops.page_results(Tables(spark, tables_dir).fetches(), with_body=with_body,
+                                 detail=detail)
 
 
-def _vrecords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return page_ops.variant_records(_pages(spark, tables_dir))
+def _stream(spark: SparkSession, tables_dir: str, cap: int | None = None) -> DataFrame:
+    return prof_ops.record_stream(_pages(spark, tables_dir), cap)
 
 
 def _eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,24 +29,24 @@ def _eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One final result per requested page."""
-    pages = _pages(spark, tables_dir, with_body=True)
+    pages = _pages(spark, tables_dir, with_body=True, detail=True)
     return pages.select("uid", "page_offset", F.col("attempts").cast("long"), "good",
                         "fetch_id", "body", "records")
 
 
 def json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per dataset record: (uid, row_pos, record map of key to text)."""
-    return prof_ops.text_records(_vrecords(spark, tables_dir))
+    return prof_ops.text_records(_stream(spark, tables_dir))
 
 
 def dataset_sample(spark: SparkSession, tables_dir: str, cap: int = 1000) -> DataFrame:
     """The records with the ``cap`` smallest row positions of each dataset."""
-    return prof_ops.text_records(page_ops.first_records(_pages(spark, tables_dir), cap))
+    return prof_ops.text_records(_stream(spark, tables_dir, cap))
 
 
 def failed_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Datasets with a page that has no good attempt."""
-    pages = _pages(spark, tables_dir)
+    pages = _pages(spark, tables_dir, detail=True)
     failed = pages.filter(~F.col("good"))
     return (failed.groupBy("uid")
             .agg(F.count(F.lit(1)).alias("failed_pages"),
@@ -55,37 +57,33 @@ def failed_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset column: records holding the key, holding a value, and all records."""
-    prof = prof_ops.column_profile(_vrecords(spark, tables_dir))
+    prof = prof_ops.column_profile(_stream(spark, tables_dir))
     return prof.select("uid", "column", "present", "non_null", "rows")
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing cells (absent key or JSON null) per dataset column."""
-    prof = prof_ops.column_profile(_vrecords(spark, tables_dir))
+    prof = prof_ops.column_profile(_stream(spark, tables_dir))
     return prof.select("uid", "column",
                        (F.col("rows") - F.col("non_null")).cast("long").alias("null_count"))
 
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetched dataset: n, c, z, r and whether a page failed."""
-    pages = _pages(spark, tables_dir)
-    status = page_ops.dataset_fetch_status(pages).select("uid", "failed")
-    meas = prof_ops.measures(page_ops.variant_records(pages))
-    return (status.join(meas, "uid", "left")
-            .select("uid", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                             for c in ("n", "c", "z", "r")], "failed"))
+    stats = prof_ops.dataset_stats(_stream(spark, tables_dir))
+    return stats.select("uid", "n", "c", "z", "r", "failed")
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of two or more identical records per dataset."""
-    groups = prof_ops.record_groups(_vrecords(spark, tables_dir))
+    groups = prof_ops.record_groups(_stream(spark, tables_dir))
     return prof_ops.duplicate_groups(groups).select(
         "uid", "first_row_pos", F.col("copies").cast("long"))
 
 
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Datasets whose records do not share one set of columns."""
-    return prof_ops.schema_drift(_vrecords(spark, tables_dir))
+    return prof_ops.schema_drift(_stream(spark, tables_dir))
 
 
 def fetch_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +99,7 @@ def fetch_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retry_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages by number of attempts, with how many ended good or failed."""
-    pages = _pages(spark, tables_dir)
+    pages = _pages(spark, tables_dir, detail=True)
     return (pages.groupBy(F.col("attempts").cast("long").alias("attempts"))
             .agg(F.count(F.lit(1)).alias("pages"), F.count_if("good").alias("good_pages"))
             .withColumn("failed_pages", F.col("pages") - F.col("good_pages")))
@@ -140,7 +138,8 @@ def run_resume_plan(spark: SparkSession, tables_dir: str, page_size: int = PAGE_
     never good ('retry'), and the page after a full last page ('continue')."""
     eligible = _eligible(spark, tables_dir).select("uid", "declared_rows")
     planned = plan_pages(eligible, page_size).select("uid", "page_offset")
-    pages = _pages(spark, tables_dir).join(eligible.select("uid"), "uid", "left_semi")
+    pages = _pages(spark, tables_dir, detail=True).join(eligible.select("uid"), "uid",
+                                                        "left_semi")
     tried = pages.select("uid", "page_offset", "good", "records", "page_limit")
     never_tried = (planned.join(tried.select("uid", "page_offset"), ["uid", "page_offset"],
                                 "left_anti")

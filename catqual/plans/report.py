@@ -28,18 +28,10 @@ from catqual.sources.tables import REPORT_COLUMNS
 
 def dataset_measures(pages: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Per fetched uid: failed, n, c, z, r under ``policy`` (sample cap, row key)."""
-    status = page_ops.dataset_fetch_status(pages).select("uid", "failed")
-    if policy.sample_rows is not None:
-        vrecs = page_ops.first_records(pages, policy.sample_rows)
-    else:
-        vrecs = page_ops.variant_records(pages)
+    stream = prof_ops.record_stream(pages, policy.sample_rows)
     if policy.underscore_key:
-        meas = prof_ops.sample_measures(vrecs).withColumnRenamed("sample_rows", "n")
-    else:
-        meas = prof_ops.measures(vrecs)
-    return (status.join(meas, "uid", "left")
-            .select("uid", "failed",
-                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n", "c", "z", "r")]))
+        return prof_ops.sample_stats(stream)
+    return prof_ops.dataset_stats(stream)
 
 
 def score_columns(policy: Policy, overrides: dict[str, Column] | None = None) -> dict[str, Column]:

@@ -235,6 +235,15 @@ SELECT uid, declared_rows FROM eligible
 WHERE uid NOT IN (SELECT uid FROM page_fetches)
 """
 
+streaming_fetch_monitor = f"""
+WITH {_PAGES}
+SELECT CAST(date_trunc('hour', fetched_at) AS TIMESTAMP) AS window_start,
+       count(DISTINCT fetch_id)::BIGINT AS attempts,
+       count(DISTINCT fetch_id) FILTER (WHERE NOT good)::BIGINT AS failed,
+       count(DISTINCT uid)::BIGINT AS datasets
+FROM att GROUP BY 1
+"""
+
 # ---------------------------------------------------------------- history
 
 _REBUCKET = """CASE

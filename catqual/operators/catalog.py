@@ -126,6 +126,15 @@ def positions(df: DataFrame, key: str, name: str = "position") -> DataFrame:
             .drop("_pid", "_rn", "_off"))
 
 
+def plan_pages(eligible: DataFrame, page_size: int) -> DataFrame:
+    """One request per offset 0, page_size, 2 * page_size, ... below
+    max(declared_rows, 1): every declared row is covered and no page skipped."""
+    last = F.greatest(F.col("declared_rows"), F.lit(1)) - 1
+    offsets = F.sequence(F.lit(0).cast("long"), last.cast("long"), F.lit(page_size).cast("long"))
+    return eligible.select("uid", F.explode(offsets).alias("page_offset"),
+                           F.lit(page_size).cast("int").alias("page_limit"))
+
+
 def first_positions(df: DataFrame, key: str, count: int, name: str = "position") -> DataFrame:
     """Positions 0..count-1 of the ``count`` smallest keys: a top-k, which keeps at
     most ``count`` rows per task before the final merge."""

@@ -83,3 +83,30 @@ def dataset_fetch_status(pages: DataFrame) -> DataFrame:
                  F.count_if(~F.col("good")).alias("failed_pages"),
                  F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("fetched_rows"))
             .withColumn("failed", F.col("failed_pages") > 0))
+
+
+def resume_plan(eligible: DataFrame, pages: DataFrame, page_size: int) -> DataFrame:
+    """Requests still needed, from landed state only: planned pages never tried
+    ('planned'), pages of eligible datasets tried but never good ('retry'), and
+    the page after a dataset's last good page when that page was full and the
+    next one is neither planned nor tried ('continue'). ``pages`` needs the
+    ``detail`` columns of ``page_results``."""
+    from catqual.operators.catalog import plan_pages
+    planned = plan_pages(eligible, page_size).select("uid", "page_offset")
+    tried = (pages.join(eligible.select("uid"), "uid", "left_semi")
+             .select("uid", "page_offset", "good", "records", "page_limit"))
+    never_tried = (planned.join(tried.select("uid", "page_offset"), ["uid", "page_offset"],
+                                "left_anti")
+                   .withColumn("reason", F.lit("planned")))
+    retry = (tried.filter(~F.col("good")).select("uid", "page_offset")
+             .withColumn("reason", F.lit("retry")))
+    last_good = (tried.filter(F.col("good")).groupBy("uid")
+                 .agg(F.max_by(F.struct("page_offset", "records", "page_limit"),
+                               F.col("page_offset")).alias("g"))
+                 .filter(F.col("g.records") == F.col("g.page_limit"))
+                 .select("uid", (F.col("g.page_offset") + F.col("g.page_limit"))
+                         .alias("page_offset")))
+    known = planned.unionByName(tried.select("uid", "page_offset"))
+    cont = (last_good.join(known, ["uid", "page_offset"], "left_anti")
+            .withColumn("reason", F.lit("continue")))
+    return never_tried.unionByName(retry).unionByName(cont)

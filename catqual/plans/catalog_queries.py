@@ -66,14 +66,7 @@ def metadata_coverage(spark: SparkSession, tables_dir: str,
 
 def page_plan(spark: SparkSession, tables_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """One page request per offset 0, size, 2*size, ... below max(declared, 1)."""
-    return plan_pages(_eligible(spark, tables_dir), page_size)
-
-
-def plan_pages(eligible: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    last = F.greatest(F.col("declared_rows"), F.lit(1)) - 1
-    offsets = F.sequence(F.lit(0).cast("long"), last.cast("long"), F.lit(page_size).cast("long"))
-    return eligible.select("uid", F.explode(offsets).alias("page_offset"),
-                           F.lit(page_size).cast("int").alias("page_limit"))
+    return cat_ops.plan_pages(_eligible(spark, tables_dir), page_size)
 
 
 def freshness(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from catqual.operators import catalog as cat_ops
 from catqual.operators import pages as page_ops
 from catqual.operators import profile as prof_ops
-from catqual.plans.catalog_queries import plan_pages
 from catqual.policy import MSG_FETCH_FAILED, PAGE_SIZE
 from catqual.sources.tables import Tables
 
@@ -137,22 +136,4 @@ def run_resume_plan(spark: SparkSession, tables_dir: str, page_size: int = PAGE_
     """Page requests a restart still needs: never tried ('planned'), tried but
     never good ('retry'), and the page after a full last page ('continue')."""
     eligible = _eligible(spark, tables_dir).select("uid", "declared_rows")
-    planned = plan_pages(eligible, page_size).select("uid", "page_offset")
-    pages = _pages(spark, tables_dir, detail=True).join(eligible.select("uid"), "uid",
-                                                        "left_semi")
-    tried = pages.select("uid", "page_offset", "good", "records", "page_limit")
-    never_tried = (planned.join(tried.select("uid", "page_offset"), ["uid", "page_offset"],
-                                "left_anti")
-                   .withColumn("reason", F.lit("planned")))
-    retry = (tried.filter(~F.col("good")).select("uid", "page_offset")
-             .withColumn("reason", F.lit("retry")))
-    last_good = (tried.filter(F.col("good")).groupBy("uid")
-                 .agg(F.max_by(F.struct("page_offset", "records", "page_limit"),
-                               F.col("page_offset")).alias("g"))
-                 .filter(F.col("g.records") == F.col("g.page_limit"))
-                 .select("uid", (F.col("g.page_offset") + F.col("g.page_limit"))
-                         .alias("page_offset")))
-    known = planned.unionByName(tried.select("uid", "page_offset"))
-    cont = (last_good.join(known, ["uid", "page_offset"], "left_anti")
-            .withColumn("reason", F.lit("continue")))
-    return never_tried.unionByName(retry).unionByName(cont)
+    return page_ops.resume_plan(eligible, _pages(spark, tables_dir, detail=True), page_size)

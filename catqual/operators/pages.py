@@ -5,9 +5,9 @@ several times (retries after 5xx, 429 or timeouts) and the landing may hold the
 same attempt twice (identical rows, same ``fetch_id``). An attempt is *good* when
 ``http_status = 200`` and its body is a JSON array of objects.
 
-``page_results`` parses each body once, before the only shuffle, and keeps per
-page the good attempt with the greatest attempt number (then the latest
-``fetched_at``, then the greatest ``fetch_id``). Pages are small groups, so the
+``page_results`` gathers each page's attempts in one shuffle, parses each body
+once after it, and keeps per page the good attempt with the greatest attempt
+number (then the latest ``fetched_at``, then the greatest ``fetch_id``). Pages are small groups, so the
 shuffle on ``(uid, page_offset)`` has no hot key even when one dataset holds a
 large share of all rows.
 """
@@ -46,33 +46,43 @@ def page_results(fetches: DataFrame, with_body: bool = False,
     """One row per page: good (some attempt is good), the chosen good attempt's
     fetch_id and parsed items (and body if asked) and records in it.
 
+    Attempts are gathered per page first (a page has a handful of attempts, and
+    ``collect_set`` drops landed copies map-side), so the shuffle carries raw
+    bodies, which are smaller than parsed ones, and each body is parsed after
+    it, spread over all page partitions. Only 200 responses are parsed.
+
     ``detail`` adds attempts (distinct fetch_ids), page_limit and last_status
-    (http_status of the page's greatest attempt). The scoring path leaves them
-    out so every branch of a plan reads the same page aggregate, and Spark
-    reuses its shuffle instead of parsing the bodies once per branch.
+    (http_status of the page's greatest attempt).
     """
-    att = attempts(fetches)
-    fields = [F.col("fetch_id"), F.col("items")]
-    if with_body:
-        fields.append(F.col("body"))
-    chosen = F.max_by(F.when(F.col("good"), F.struct(*fields)),
-                      F.struct("good", "attempt", "fetched_at", "fetch_id"))
-    aggs = [F.bool_or("good").alias("good"), chosen.alias("_best")]
-    if detail:
-        aggs += [F.count_distinct("fetch_id").alias("attempts"),
-                 F.max("page_limit").alias("page_limit"),
-                 F.max_by(F.col("http_status"), F.struct("attempt", "fetched_at", "fetch_id"))
-                 .alias("last_status")]
-    pages = att.groupBy("uid", "page_offset").agg(*aggs)
-    cols = [F.col("uid"), F.col("page_offset"), F.col("good"),
-            F.col("_best.fetch_id").alias("fetch_id"), F.col("_best.items").alias("items"),
-            F.size(F.col("_best.items")).alias("records")]
+    fields = ["attempt", "fetched_at", "fetch_id", "http_status", "body", "page_limit"]
+    gathered = (fetches.select("uid", "page_offset", F.struct(*fields).alias("a"))
+                .groupBy("uid", "page_offset").agg(F.collect_set("a").alias("_atts")))
+
+    def parsed(a):
+        items = F.when(a["http_status"] == 200, parse_items(a["body"]))
+        return F.struct(a["attempt"].alias("attempt"), a["fetched_at"].alias("fetched_at"),
+                        a["fetch_id"].alias("fetch_id"), items.alias("items"),
+                        a["body"].alias("body"))
+
+    good = F.filter(F.transform("_atts", parsed), lambda x: x["items"].isNotNull())
+    best = F.array_max(F.transform(good, lambda x: F.struct(x["attempt"], x["fetched_at"],
+                                                            x["fetch_id"])))
+    chosen = F.try_element_at(F.filter(good, lambda x: x["fetch_id"] == best["fetch_id"]),
+                              F.lit(1))
+    cols = [F.col("uid"), F.col("page_offset"), (F.size(good) > 0).alias("good"),
+            chosen["fetch_id"].alias("fetch_id"), chosen["items"].alias("items"),
+            F.size(chosen["items"]).alias("records")]
     if with_body:
-        cols.append(F.col("_best.body").alias("body"))
+        cols.append(chosen["body"].alias("body"))
     if detail:
-        cols += [F.col("attempts"), F.col("page_limit"), F.col("last_status")]
-    return pages.select(*cols).withColumn(
-        "records", F.when(F.col("good"), F.col("records")).cast("int"))
+        last = F.array_max(F.transform("_atts", lambda a: F.struct(
+            a["attempt"], a["fetched_at"], a["fetch_id"], a["http_status"].alias("status"))))
+        cols += [F.size(F.array_distinct(F.transform("_atts", lambda a: a["fetch_id"])))
+                 .cast("long").alias("attempts"),
+                 F.array_max(F.transform("_atts", lambda a: a["page_limit"])).alias("page_limit"),
+                 last["status"].alias("last_status")]
+    out = gathered.select(*cols)
+    return out.withColumn("records", F.when(F.col("good"), F.col("records")).cast("int"))
 
 
 def dataset_fetch_status(pages: DataFrame) -> DataFrame:

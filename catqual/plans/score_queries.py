@@ -114,18 +114,23 @@ def category_quality_summary(spark: SparkSession, tables_dir: str, as_of=RUN_DAT
 
 
 def worst_datasets_per_owner(spark: SparkSession, tables_dir: str, as_of=RUN_DATE,
-                             k: int = 3) -> DataFrame:
-    """Each owner's k lowest-quality datasets.
+                             k: int = 3, salts: int = 32) -> DataFrame:
+    """Each owner's k lowest-quality datasets (overall ascending, then uid).
 
-    Ranked with a window partitioned by owner; one owner holds a large share of
-    all datasets, but the report has one row per dataset, so the window sorts
-    at most the report's size in one task and only k rows per owner survive.
+    A two-phase top-k: first the k lowest per (owner, hash salt of uid), then the
+    k lowest per owner among at most ``salts * k`` candidates, so an owner holding
+    a large share of all datasets never lands whole in one task.
     """
     rep = _with_overall(quality_report(spark, tables_dir, as_of))
-    w = Window.partitionBy("owner").orderBy(F.col("overall").asc(), F.col("uid").asc())
-    return (rep.withColumn("rank", F.row_number().over(w).cast("int"))
-            .filter(F.col("rank") <= k)
-            .select("owner", "rank", "uid", "overall"))
+    order = [F.col("overall").asc(), F.col("uid").asc()]
+    salted = rep.withColumn("_salt", F.pmod(F.xxhash64("uid"), F.lit(salts)))
+    local = (salted.withColumn("_r", F.row_number().over(
+        Window.partitionBy("owner", "_salt").orderBy(*order)))
+        .filter(F.col("_r") <= k))
+    return (local.withColumn("rank", F.row_number().over(
+        Window.partitionBy("owner").orderBy(*order)).cast("int"))
+        .filter(F.col("rank") <= k)
+        .select("owner", "rank", "uid", "overall"))
 
 
 def score_regressions(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:

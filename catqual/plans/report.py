@@ -57,7 +57,10 @@ def score_columns(policy: Policy, overrides: dict[str, Column] | None = None) ->
 def dataset_table(catalog: DataFrame, fetches: DataFrame, policy: Policy = Policy(),
                   uids: DataFrame | None = None) -> DataFrame:
     """One row per eligible uid (or per uid of ``uids``): catalog fields and the
-    measures of its pages; ``failed`` is NULL when the uid was never fetched."""
+    measures of its pages; ``failed`` is NULL when the uid was never fetched.
+
+    ``uids`` is meant for a bounded set such as one batch of positions: it is
+    broadcast to filter the landed pages before they are parsed."""
     eligible = cat_ops.eligible(cat_ops.typed_current(catalog), policy)
     if uids is not None:
         eligible = eligible.join(uids.select("uid"), "uid", "left_semi")

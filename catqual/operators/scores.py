@@ -64,3 +64,40 @@ def placeholder(name: str, overrides: dict[str, Column] | None = None) -> Column
     if overrides and name in overrides:
         return overrides[name].cast("int")
     return F.lit(10).cast("int")
+
+
+# Column names and types of the report file the original run wrote, in order.
+LEGACY_COLUMNS = [
+    ("Temporal", "uid", "string"),
+    ("Entidad", "owner", "string"),
+    ("Categoria", "category", "string"),
+    ("Conjunto_Datos", "name", "string"),
+    ("Registros", "declared_rows", "string"),
+    ("Fecha_actualización", "updated_on", "date"),
+    ("Completitud", "completeness", "int"),
+    ("Credibilidad", "credibility", "int"),
+    ("Actualidad", "freshness", "int"),
+    ("Trazabilidad", "traceability", "int"),
+    ("Disponibilidad", "availability", "int"),
+    ("Conformidad", "conformity", "int"),
+    ("Comprensibilidad", "understandability", "int"),
+    ("Portabilidad", "portability", "int"),
+    ("Consistencia", "consistency", "int"),
+    ("Exactitud", "accuracy", "int"),
+    ("Unicidad", "uniqueness", "int"),
+]
+
+
+def to_legacy(report):
+    """The report under the original file's column names and types (the declared
+    row count as text), for consumers of that file."""
+    return report.select(*[F.col(ours).cast(kind).alias(legacy)
+                           for legacy, ours, kind in LEGACY_COLUMNS])
+
+
+def combine(*reports):
+    """Union of reports (batches of one run, or runs), matched by column name."""
+    out = reports[0]
+    for other in reports[1:]:
+        out = out.unionByName(other)
+    return out

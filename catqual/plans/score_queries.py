@@ -83,6 +83,11 @@ def quality_report_compat(spark: SparkSession, tables_dir: str, as_of=RUN_DATE)
     return report.quality_frame(catalog, tables.fetches(), as_of, Policy.compat(), uids=batch)
 
 
+def legacy_report(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """The report under the original run's column names and types."""
+    return scores.to_legacy(quality_report(spark, tables_dir, as_of))
+
+
 def _with_overall(df: DataFrame) -> DataFrame:
     return df.withColumn("overall", mean_of(SCORE_COLUMNS))
 

@@ -143,3 +143,28 @@ def test_fetch_retries_and_resumes(spark, scratch):
     again = jobs.fetch_catalog(spark, tables.catalog(), FlakyFolder(mirror, marks), landed_path,
                                run_id="t", backoff=0.0).collect()
     assert len(again) == len(rows)
+
+
+def test_audit_reset_leaves_only_the_seed(spark, scratch):
+    path = os.path.join(scratch, "audit")
+    Tables(spark, data_dir("odd")).audit().write.parquet(path)
+    rows = jobs.reset_audit(spark, path).collect()
+    assert [tuple(r) for r in rows] == [("inicio", "procesado")]
+    from catqual.operators import audit as audit_ops
+    assert audit_ops.distinct_count(spark.read.parquet(path)).first()[0] == 1
+
+
+def test_legacy_report_names_and_types(spark):
+    from catqual.operators import scores
+    folder = data_dir("sf0.01")
+    legacy = score_queries.legacy_report(spark, folder, AS_OF)
+    assert legacy.columns[0] == "Temporal" and legacy.columns[-1] == "Unicidad"
+    assert dict(legacy.dtypes)["Registros"] == "string"
+    rows = {r.Temporal: r for r in legacy.collect()}
+    ours = {r.uid: r for r in score_queries.quality_report(spark, folder, AS_OF).collect()}
+    assert set(rows) == set(ours)
+    for uid, r in ours.items():
+        assert rows[uid].Registros == str(r.declared_rows)
+        assert rows[uid].Unicidad == r.uniqueness
+    both = scores.combine(legacy, legacy)
+    assert both.count() == 2 * len(rows)

@@ -55,7 +55,10 @@ def page_results(fetches: DataFrame, with_body: bool = False,
     (http_status of the page's greatest attempt).
     """
     fields = ["attempt", "fetched_at", "fetch_id", "http_status", "body", "page_limit"]
-    gathered = (fetches.select("uid", "page_offset", F.struct(*fields).alias("a"))
+    # The page key is always set; saying so up front keeps every use of the page
+    # results in one plan identical, so Spark shares one scan and shuffle.
+    keyed = fetches.filter(F.col("uid").isNotNull() & F.col("page_offset").isNotNull())
+    gathered = (keyed.select("uid", "page_offset", F.struct(*fields).alias("a"))
                 .groupBy("uid", "page_offset").agg(F.collect_set("a").alias("_atts")))
 
     def parsed(a):

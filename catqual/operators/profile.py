@@ -218,3 +218,51 @@ def sample_stats(stream: DataFrame) -> DataFrame:
         (F.coalesce("n", F.lit(0)) * F.col("c") - F.coalesce("filled", F.lit(0)))
         .cast("long").alias("z"),
         F.coalesce("r", F.lit(0)).cast("long").alias("r"))
+
+
+# Shapes of scalar text values, checked in this order.
+VALUE_KINDS = [
+    ("integer", r"^[+-]?[0-9]+$"),
+    ("decimal", r"^[+-]?[0-9]*[.,][0-9]+([eE][+-]?[0-9]+)?$"),
+    ("date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"),
+    ("boolean", r"^(?i)(true|false)$"),
+]
+KIND_NAMES = ["integer", "decimal", "date", "boolean", "nested", "empty", "text"]
+
+
+def value_kind(v):
+    """Kind of one variant value: nested (JSON object or array), boolean (JSON
+    true/false), integer or decimal (JSON number), or for strings the shape of
+    the text (integer, decimal with point or comma, ISO date, true/false, empty
+    or blank, other text). NULL for JSON null."""
+    json_type = F.substring_index(F.schema_of_variant(v), "<", 1)
+    text = F.try_variant_get(v, "$", "string")
+    kind = F.when(F.is_variant_null(v), F.lit(None).cast("string"))
+    kind = (kind.when(json_type.isin("OBJECT", "ARRAY"), "nested")
+            .when(json_type == "BOOLEAN", "boolean")
+            .when(json_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
+            .when(json_type.startswith("DECIMAL") | (json_type == "DOUBLE")
+                  | (json_type == "FLOAT"), "decimal")
+            .when(text.rlike(r"^\s*$"), "empty"))
+    for name, pattern in VALUE_KINDS:
+        kind = kind.when(text.rlike(pattern), name)
+    return kind.otherwise("text")
+
+
+def value_kinds(stream: DataFrame) -> DataFrame:
+    """Per (uid, column): non-null cells, cells of each kind, the dominant kind
+    (first in KIND_NAMES order on ties) and the share of cells of that kind."""
+    cells = (stream.filter(F.col("vrec").isNotNull())
+             .select("uid", F.explode("vrec").alias("column", "v"))
+             .select("uid", "column", value_kind(F.col("v")).alias("kind")))
+    counts = cells.groupBy("uid", "column").agg(
+        F.count("kind").alias("non_null"),
+        *[F.count_if(F.col("kind") == k).alias(k) for k in KIND_NAMES])
+    ranked = F.array(*[F.struct(F.col(k).alias("n"), F.lit(-i).alias("order"),
+                                F.lit(k).alias("kind")) for i, k in enumerate(KIND_NAMES)])
+    top = F.array_max(ranked)
+    return counts.select(
+        "uid", "column", F.col("non_null").cast("long"),
+        *[F.col(k).cast("long") for k in KIND_NAMES],
+        F.when(F.col("non_null") > 0, top["kind"]).alias("dominant_kind"),
+        F.when(F.col("non_null") > 0, top["n"] / F.col("non_null")).alias("dominant_share"))

@@ -80,6 +80,13 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         "uid", "first_row_pos", F.col("copies").cast("long"))
 
 
+def column_value_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset column: how many values are integers, decimals, dates,
+    booleans, nested JSON, empty or free text, and how dominant the main kind is,
+    a measure of how well a column's values conform to one type."""
+    return prof_ops.value_kinds(_stream(spark, tables_dir))
+
+
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Datasets whose records do not share one set of columns."""
     return prof_ops.schema_drift(_stream(spark, tables_dir))

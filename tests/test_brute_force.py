@@ -130,3 +130,48 @@ def test_score_parts(spark, folder):
     assert got == {u: r["uniqueness"] for u, r in compat.items()}
     got = {r.uid: r.portability for r in score_queries.portability(spark, path).collect()}
     assert got == {u: r["portability"] for u, r in full.items()}
+
+
+def _kind(tv):
+    import re
+    if tv is None:
+        return None
+    tag, text = tv
+    if tag == "j":
+        return "nested"
+    if tag == "b":
+        return "boolean"
+    if tag == "n":
+        return "integer" if re.fullmatch(r"[+-]?[0-9]+", text) else "decimal"
+    if text.strip() == "":
+        return "empty"
+    if re.fullmatch(r"[+-]?[0-9]+", text):
+        return "integer"
+    if re.fullmatch(r"[+-]?[0-9]*[.,][0-9]+([eE][+-]?[0-9]+)?", text):
+        return "decimal"
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?",
+                    text):
+        return "date"
+    if text.lower() in ("true", "false"):
+        return "boolean"
+    return "text"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_column_value_types(spark, folder):
+    path, _, fetches = tables(folder)
+    kinds = ["integer", "decimal", "date", "boolean", "nested", "empty", "text"]
+    want = []
+    for uid, rs in bf.records(bf.page_results(fetches)).items():
+        per_col = {}
+        for _, rec in rs:
+            for k, v in rec.items():
+                per_col.setdefault(k, []).append(_kind(v))
+        for k, ks in per_col.items():
+            counts = [sum(1 for x in ks if x == name) for name in kinds]
+            non_null = sum(counts)
+            best = max(range(len(kinds)), key=lambda i: (counts[i], -i))
+            want.append((uid, k, non_null, *counts,
+                         kinds[best] if non_null else None,
+                         counts[best] / non_null if non_null else None))
+    check(page_queries.column_value_types(spark, path).collect(), want, "column_value_types")

@@ -82,11 +82,12 @@ def record_groups(stream: DataFrame) -> DataFrame:
     content (copies, first_row_pos); nk = k rows count records holding k as JSON
     null. Status rows have row_key NULL and copies 0."""
     vrec = F.col("vrec")
-    keyed = stream.select(
+    per_record = stream.select(
         "uid", "bad", "row_pos",
         F.when(vrec.isNotNull(), row_key(vrec)).alias("row_key"),
-        F.explode(F.concat(F.array(_no_key()),
-                           F.coalesce(null_keys(vrec), _empty_keys()))).alias("nk"))
+        F.coalesce(null_keys(vrec), _empty_keys()).alias("_nulls"))
+    keyed = per_record.select("uid", "bad", "row_pos", "row_key",
+                              F.explode(F.concat(F.array(_no_key()), F.col("_nulls"))).alias("nk"))
     return (keyed.groupBy("uid", "row_key", "nk")
             .agg(F.count("row_key").alias("copies"),
                  F.min("row_pos").alias("first_row_pos"),
@@ -194,14 +195,19 @@ def sample_stats(stream: DataFrame) -> DataFrame:
     Each record emits one row per key (present or null) besides its own, which
     is bounded because the stream is capped per dataset."""
     vrec = F.col("vrec")
-    record = text_record(vrec)
-    keyed = stream.select(
-        "uid", "bad",
-        F.when(vrec.isNotNull(), underscore_key(record)).alias("ukey"),
-        F.when(vrec.isNotNull(),
-               F.size(F.map_filter(record, lambda k, v: v.isNotNull()))).alias("filled"),
-        F.explode(F.concat(F.array(_no_key()), F.coalesce(F.map_keys(vrec), _empty_keys())))
-        .alias("nk"))
+    record = F.col("record")
+    # Per-record values first, in their own projection, so the explode below
+    # copies them instead of evaluating them once per key.
+    per_record = (stream.select("uid", "bad", F.when(vrec.isNotNull(), text_record(vrec))
+                                .alias("record"))
+                  .select("uid", "bad",
+                          F.when(record.isNotNull(), underscore_key(record)).alias("ukey"),
+                          F.when(record.isNotNull(),
+                                 F.size(F.map_filter(record, lambda k, v: v.isNotNull())))
+                          .alias("filled"),
+                          F.coalesce(F.map_keys(record), _empty_keys()).alias("keys")))
+    keyed = per_record.select("uid", "bad", "ukey", "filled",
+                              F.explode(F.concat(F.array(_no_key()), F.col("keys"))).alias("nk"))
     groups = (keyed.groupBy("uid", "ukey", "nk")
               .agg(F.count("ukey").alias("cnt"), F.sum("filled").alias("filled"),
                    F.bool_or("bad").alias("bad")))

@@ -88,15 +88,18 @@ def sampled_null_share(stream: DataFrame, exact_up_to: int = 100_000, fraction:
     # executor loss picks the same records.
     picked = (F.pmod(F.xxhash64("uid", "row_pos", F.lit(seed)), F.lit(1_000_000))
               < int(fraction * 1_000_000))
-    per_record = stream.select(
+    # Per-record values in their own projection, so the explode below copies
+    # them instead of evaluating them once per key.
+    counted = stream.select(
         "uid", "bad",
         F.when(vrec.isNotNull(), 1).otherwise(0).alias("one"),
         F.coalesce(F.size(F.map_filter(record, lambda k, v: v.isNotNull())), F.lit(0))
         .alias("filled"),
         F.when(vrec.isNotNull() & picked, 1).otherwise(0).alias("s_one"),
-        F.explode(F.concat(F.array(F.lit(None).cast("string")),
-                           F.coalesce(F.map_keys(vrec), F.array().cast("array<string>"))))
-        .alias("key"))
+        F.coalesce(F.map_keys(vrec), F.array().cast("array<string>")).alias("_keys"))
+    per_record = counted.select(
+        "uid", "bad", "one", "filled", "s_one",
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), F.col("_keys"))).alias("key"))
     primary = F.col("key").isNull()
     per_uid = per_record.groupBy("uid").agg(
         F.sum(F.when(primary, F.col("one"))).cast("long").alias("n"),

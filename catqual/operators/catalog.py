@@ -112,11 +112,18 @@ def positions(df: DataFrame, key: str, name: str = "position") -> DataFrame:
     Distributed: rows are range-partitioned on ``key`` and numbered inside each
     range; a running total over the per-range counts (one row per partition, so
     its size is bounded by the partition count) gives each range its offset.
+    The numbered ranges are checkpointed (eagerly, in the cluster's checkpoint
+    folder) before counting, because range bounds come from sampling and two
+    separate evaluations could draw different bounds.
     """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        from catqual.session import shared_dir
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
     part = (df.repartitionByRange(F.col(key))
             .withColumn("_pid", F.spark_partition_id()))
     local = part.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(key)) - 1)
+        "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(key)) - 1).checkpoint()
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_cnt").over(

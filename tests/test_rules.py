@@ -291,3 +291,12 @@ def test_csv_line(spark):
                                "t string, x double, y string, q string, m string")
     line = storage.csv_lines(df).first().line
     assert line == '"a;b";1,5;;"say ""hi""";"two\nlines"'
+
+
+def test_positions_are_dense_and_ordered(spark):
+    from catqual.operators import catalog as cat_ops
+    df = spark.range(0, 3000).selectExpr(
+        "concat('u-', lpad(cast(id * 7919 % 3000 as string), 5, '0')) AS uid").repartition(7)
+    rows = cat_ops.positions(df, "uid").collect()
+    assert sorted((r.position, r.uid) for r in rows) == list(
+        enumerate(sorted(r.uid for r in rows)))

@@ -15,4 +15,4 @@ Layout:
 * ``streaming`` -- Structured Streaming versions of the report and a fetch monitor.
 """
 
-__all__ = ["policy"]
+__all__ = ["functions", "operators", "plans", "sources", "streaming"]

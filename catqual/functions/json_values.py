@@ -35,8 +35,8 @@ def value_text(v: Column) -> Column:
 
 
 def value_canonical(v: Column) -> Column:
-    """Canonical JSON of one variant value; NULL for JSON null."""
-    return F.when(~F.is_variant_null(v), F.to_json(v))
+    """Canonical JSON of one variant value; NULL for JSON null or a NULL cell."""
+    return F.when(v.isNotNull() & ~F.is_variant_null(v), F.to_json(v))
 
 
 def text_record(vrec: Column) -> Column:
@@ -53,8 +53,8 @@ def row_key(vrec: Column) -> Column:
 
 
 def null_keys(vrec: Column) -> Column:
-    """Keys of a record that hold JSON null."""
-    return F.map_keys(F.map_filter(vrec, lambda k, v: F.is_variant_null(v)))
+    """Keys of a record that hold JSON null (or a NULL cell, for tables)."""
+    return F.map_keys(F.map_filter(vrec, lambda k, v: v.isNull() | F.is_variant_null(v)))
 
 
 def underscore_key(record: Column) -> Column:

@@ -71,6 +71,32 @@ def record_stream(pages: DataFrame, cap: int | None = None) -> DataFrame:
                            "vrec")
 
 
+def table_stream(df: DataFrame, by: list[str] | None = None,
+                 columns: list[str] | None = None) -> DataFrame:
+    """Any DataFrame as a record stream, so tables are profiled like landed
+    pages: one dataset per value of the ``by`` columns (the whole table when
+    none), one record per row with every other column (or ``columns``) as a key.
+    Scalars become VARIANT values; structs, maps and arrays become VARIANT
+    objects and arrays, so they compare by content. A NULL cell is a missing
+    value of a present key, as a JSON null is."""
+    by = by or []
+    columns = columns or [c for c in df.columns if c not in by]
+    values = []
+    for field in df.select(*[F.col(f"`{c}`") for c in columns]).schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StructType, T.MapType, T.ArrayType)):
+            values.append(F.to_variant_object(c))
+        elif isinstance(field.dataType, T.VariantType):
+            values.append(c)
+        else:
+            values.append(c.cast("variant"))
+    vrec = F.map_from_arrays(F.array(*[F.lit(c) for c in columns]), F.array(*values))
+    uid = (F.to_json(F.array(*[F.col(f"`{b}`").cast("string") for b in by])) if by
+           else F.lit("table"))
+    return df.select(uid.alias("uid"), F.lit(False).alias("bad"),
+                     F.monotonically_increasing_id().alias("row_pos"), vrec.alias("vrec"))
+
+
 def text_records(stream: DataFrame) -> DataFrame:
     """(uid, row_pos, record map<string,string>) for the records of a stream."""
     return (stream.filter(F.col("vrec").isNotNull())

@@ -110,3 +110,16 @@ def run_audit(catalog: DataFrame, fetches: DataFrame, policy: Policy = Policy(),
               include_unfetched: bool = False) -> DataFrame:
     """Audit rows of a scoring run over these tables."""
     return audit_frame(dataset_table(catalog, fetches, policy), include_unfetched)
+
+
+def table_scores(df: DataFrame, by: list[str] | None = None, min_rows: int = 50) -> DataFrame:
+    """Completeness and uniqueness of any table, or of each group of ``by``
+    columns: n rows, c columns, z NULL cells, r rows in duplicate groups, then
+    completeness (0 under ``min_rows`` rows) and uniqueness. Group keys come back
+    as a JSON array in ``uid``."""
+    stats = prof_ops.dataset_stats(prof_ops.table_stream(df, by))
+    return stats.select(
+        "uid", "n", "c", "z", "r",
+        scores.completeness(F.col("n"), F.col("n"), F.col("c"), F.col("z"),
+                            min_rows=min_rows).alias("completeness"),
+        scores.uniqueness(F.col("n"), F.col("r")).alias("uniqueness"))

@@ -300,3 +300,25 @@ def test_positions_are_dense_and_ordered(spark):
     rows = cat_ops.positions(df, "uid").collect()
     assert sorted((r.position, r.uid) for r in rows) == list(
         enumerate(sorted(r.uid for r in rows)))
+
+
+def test_table_scores_of_a_wide_table(spark):
+    from catqual.plans import report
+    # made-up rows: one exact pair, a NULL cell, a nested value and an all-NULL column
+    rows = [("a", 1, {"x": "1"}, None), ("a", 1, {"x": "1"}, None), ("b", None, {"x": "2"}, None),
+            ("a_b", 2, None, None)] + [(f"r{i}", i, {"x": "3"}, None) for i in range(60)]
+    df = spark.createDataFrame(rows, "s string, i int, m map<string,string>, e string")
+    got = report.table_scores(df).first()
+    n, c = len(rows), 4
+    z = sum(1 for r in rows for v in r if v is None)
+    assert (got.n, got.c, got.z, got.r) == (n, c, z, 2)
+    assert got.completeness == 10 - (10 * z) // (n * c)
+    assert got.uniqueness == 10 - (10 * 2) // n
+
+
+def test_table_scores_by_group(spark):
+    from catqual.plans import report
+    df = spark.createDataFrame([("g1", "x"), ("g1", "x"), ("g2", "x"), ("g2", "y")],
+                               "g string, v string")
+    got = {r.uid: (r.n, r.r, r.uniqueness) for r in report.table_scores(df, ["g"]).collect()}
+    assert got == {'["g1"]': (2, 2, 0), '["g2"]': (2, 0, 10)}

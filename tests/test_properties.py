@@ -80,3 +80,14 @@ def test_together_equals_singly(spark, datasets):
         completeness = 0 if c == 0 else max(0, min(10, 10 - (10 * z) // (n * c)))
         assert 0 <= completeness <= 10
 
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([None, "", "a", "b"]), st.sampled_from([None, 1, 2]),
+                          st.sampled_from([None, "x"])), min_size=1, max_size=15))
+def test_wide_and_records_shapes_agree(spark, rows):
+    df = spark.createDataFrame(rows, "s string, i int, t string")
+    wide = prof_ops.dataset_stats(prof_ops.table_stream(df)).first()
+    records = [{"s": s, "i": i, "t": t} for s, i, t in rows]
+    paged = stats(spark, fetch_rows({"table": records}, 4))
+    assert (wide.n, wide.c, wide.z, wide.r) == paged["table"][:4]

@@ -103,18 +103,30 @@ def text_records(stream: DataFrame) -> DataFrame:
             .select("uid", "row_pos", text_record(F.col("vrec")).alias("record")))
 
 
-def record_groups(stream: DataFrame) -> DataFrame:
-    """One row per (uid, row_key, nk): nk NULL rows count every record of that
-    content (copies, first_row_pos); nk = k rows count records holding k as JSON
-    null. Status rows have row_key NULL and copies 0."""
+def record_groups(stream: DataFrame, fingerprint: bool = False) -> DataFrame:
+    """One row per (uid, row_key, keys, nk): nk NULL rows count every record of
+    that content (copies, first_row_pos); nk = k rows count records holding k as
+    JSON null. ``keys`` lists the record's keys holding values. Status rows have
+    row_key NULL and copies 0.
+
+    With ``fingerprint`` the content is grouped by a SHA-256 digest of its
+    canonical JSON instead of the content itself: the shuffle then carries 32
+    bytes and the key names per record rather than every value. Two different
+    records share a digest with negligible probability even for 10^12 records;
+    the default compares the content itself."""
     vrec = F.col("vrec")
+    content = F.when(vrec.isNotNull(), row_key(vrec))
     per_record = stream.select(
-        "uid", "bad", "row_pos",
-        F.when(vrec.isNotNull(), row_key(vrec)).alias("row_key"),
+        "uid", "bad", "row_pos", content.alias("_content"),
         F.coalesce(null_keys(vrec), _empty_keys()).alias("_nulls"))
-    keyed = per_record.select("uid", "bad", "row_pos", "row_key",
+    key = (F.unhex(F.sha2(F.to_json(F.col("_content")), 256)) if fingerprint
+           else F.col("_content"))
+    per_record = per_record.select(
+        "uid", "bad", "row_pos", key.alias("row_key"),
+        F.col("_content.key").alias("keys"), "_nulls")
+    keyed = per_record.select("uid", "bad", "row_pos", "row_key", "keys",
                               F.explode(F.concat(F.array(_no_key()), F.col("_nulls"))).alias("nk"))
-    return (keyed.groupBy("uid", "row_key", "nk")
+    return (keyed.groupBy("uid", "row_key", "keys", "nk")
             .agg(F.count("row_key").alias("copies"),
                  F.min("row_pos").alias("first_row_pos"),
                  F.bool_or("bad").alias("bad")))
@@ -129,7 +141,7 @@ def duplicate_groups(groups: DataFrame) -> DataFrame:
 def _contributions(groups: DataFrame, key_sets: bool) -> DataFrame:
     copies = F.col("copies")
     primary = F.col("nk").isNull()
-    keys = F.coalesce(F.col("row_key.key"), _empty_keys())
+    keys = F.coalesce(F.col("keys"), _empty_keys())
     zero = F.lit(0).cast("long")
     fields = ["column", "n", "r", "filled", "non_null", "null_valued", "bad", "key_set"]
 
@@ -167,11 +179,13 @@ def key_stats(groups: DataFrame, key_sets: bool = False) -> DataFrame:
     return _contributions(groups, key_sets).groupBy("uid", "column").agg(*aggs)
 
 
-def dataset_stats(stream: DataFrame, key_sets: bool = False) -> DataFrame:
+def dataset_stats(stream: DataFrame, key_sets: bool = False,
+                  fingerprint: bool = False) -> DataFrame:
     """Per uid of the stream: failed, n, c (distinct keys), z (missing cells), r
     (records in duplicate groups); with ``key_sets`` also key_sets and
-    common_columns (keys non-null in every record)."""
-    ks = key_stats(record_groups(stream), key_sets)
+    common_columns (keys non-null in every record). ``fingerprint`` groups
+    records by a digest of their content (see ``record_groups``)."""
+    ks = key_stats(record_groups(stream, fingerprint), key_sets)
     is_ds = F.col("column").isNull()
     aggs = [F.max(F.when(is_ds, F.col("n"))).alias("n"),
             F.max(F.when(is_ds, F.col("r"))).alias("r"),

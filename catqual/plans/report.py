@@ -31,7 +31,7 @@ def dataset_measures(pages: DataFrame, policy: Policy = Policy()) -> DataFrame:
     stream = prof_ops.record_stream(pages, policy.sample_rows)
     if policy.underscore_key:
         return prof_ops.sample_stats(stream)
-    return prof_ops.dataset_stats(stream)
+    return prof_ops.dataset_stats(stream, fingerprint=policy.fingerprint)
 
 
 def score_columns(policy: Policy, overrides: dict[str, Column] | None = None) -> dict[str, Column]:

@@ -52,6 +52,7 @@ class Policy:
     declared_denominator: bool = False  # divide missing cells by declared rows (compat)
     underscore_key: bool = False      # compare rows by values joined with '_' (compat)
     clamp: bool = True                # keep scores inside 0-10
+    fingerprint: bool = False         # group records by a content digest (smaller shuffle)
 
     @classmethod
     def compat(cls) -> "Policy":

@@ -175,3 +175,20 @@ def test_column_value_types(spark, folder):
                          kinds[best] if non_null else None,
                          counts[best] / non_null if non_null else None))
     check(page_queries.column_value_types(spark, path).collect(), want, "column_value_types")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fingerprint_grouping_matches_exact(spark, folder):
+    from catqual.operators import pages as page_ops
+    from catqual.operators import profile as prof_ops
+    from catqual.sources.tables import Tables
+    path, _, fetches = tables(folder)
+    pages = bf.page_results(fetches)
+    recs, failed = bf.records(pages), bf.fetch_status(pages)
+    want = []
+    for uid in failed:
+        m = bf.measure(recs.get(uid, []))
+        want.append((uid, failed[uid], m["n"], m["c"], m["z"], m["r"]))
+    stream = prof_ops.record_stream(page_ops.page_results(Tables(spark, path).fetches()))
+    got = prof_ops.dataset_stats(stream, fingerprint=True).collect()
+    check(got, want, "dataset_stats with fingerprint")

@@ -31,6 +31,8 @@ from catqual.sources.tables import PAGE_FETCHES_SCHEMA, REPORT_COLUMNS, REPORT_S
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 LANDED_SCHEMA = T.StructType(PAGE_FETCHES_SCHEMA.fields
                              + [T.StructField("bucket", T.IntegerType(), True)])
+REPORT_BUCKETED_SCHEMA = T.StructType(REPORT_SCHEMA.fields
+                                      + [T.StructField("bucket", T.IntegerType(), True)])
 
 
 def fetch_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -103,34 +105,53 @@ def uid_bucket(uid: Column, buckets: int) -> Column:
 
 def stream_quality_report(spark: SparkSession, catalog: DataFrame, fetches_path: str,
                           report_path: str, landed_path: str, checkpoint: str, as_of,
-                          buckets: int = 32, policy: Policy = Policy(),
+                          buckets: int = 256, policy: Policy = Policy(),
                           files_per_batch: int | None = None, available_now: bool = True):
     """Keep the quality report current while page responses land.
 
     Landed attempts and the report are partitioned by a hash bucket of the
-    dataset id. Each micro-batch rescores only the buckets it touched, from all
-    attempts landed for them, so a dataset's score always reflects every page
-    landed so far; the catalog is static."""
+    dataset id. Each micro-batch rescores only the datasets it touched, from all
+    attempts landed for them (read from their buckets' partitions only); the
+    other report rows of those buckets are kept as they were. The merged rows are
+    checkpointed before they replace the buckets' partitions, so the job never
+    reads a partition while overwriting it. The catalog is static."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        (batch.withColumn("bucket", uid_bucket(F.col("uid"), buckets))
-         .write.mode("append").partitionBy("bucket").parquet(landed_path))
+        bucket = uid_bucket(F.col("uid"), buckets)
+        batch.withColumn("bucket", bucket).write.mode("append").partitionBy("bucket") \
+            .parquet(landed_path)
+        # The ids of one micro-batch: bounded by the batch size, so broadcast.
+        touched_uids = batch.select("uid").distinct()
         touched = [r.bucket for r in
-                   batch.select(uid_bucket(F.col("uid"), buckets).alias("bucket"))
-                   .distinct().collect()]
+                   touched_uids.select(bucket.alias("bucket")).distinct().collect()]
         if not touched:
             return
         landed = (s.read.schema(LANDED_SCHEMA).parquet(landed_path)
-                  .filter(F.col("bucket").isin(touched)).drop("bucket"))
-        rows = report.quality_frame(catalog, landed, as_of, policy)
-        (rows.withColumn("bucket", uid_bucket(F.col("uid"), buckets))
-         .write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket").parquet(report_path))
+                  .filter(F.col("bucket").isin(touched)).drop("bucket")
+                  .join(F.broadcast(touched_uids), "uid", "left_semi"))
+        fresh = report.quality_frame(catalog, landed, as_of, policy)
+        if storage.exists(spark, report_path):
+            kept = (s.read.schema(REPORT_BUCKETED_SCHEMA).parquet(report_path)
+                    .filter(F.col("bucket").isin(touched)).drop("bucket")
+                    .join(F.broadcast(touched_uids), "uid", "left_anti"))
+            fresh = fresh.unionByName(kept)
+        rows = _checkpoint(fresh.withColumn("bucket", bucket))
+        (rows.write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket")
+         .parquet(report_path))
 
     return _run(fetch_stream(spark, fetches_path, files_per_batch), process, checkpoint,
                 available_now)
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        from catqual.session import shared_dir
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def read_stream_report(spark: SparkSession, report_path: str) -> DataFrame:
     if not storage.exists(spark, report_path):
         return spark.createDataFrame([], REPORT_SCHEMA)

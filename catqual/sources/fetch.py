@@ -32,9 +32,15 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catqual.sources.tables import PAGE_FETCHES_SCHEMA
 
+LANDED_FLAGS_SCHEMA = T.StructType(
+    [f for f in PAGE_FETCHES_SCHEMA.fields if f.name not in ("body", "error")]
+    + [T.StructField("good", T.BooleanType(), True),
+       T.StructField("records", T.IntegerType(), True)])
+
 # Statuses worth asking again: throttling and server errors.
 RETRY_STATUSES = {429, 500, 502, 503, 504}
 
@@ -135,14 +141,39 @@ def fetch_pages(plan: DataFrame, transport, run_id: str, max_attempts: int = 3,
 
 
 def land(fetched: DataFrame, landed_path: str) -> None:
-    """Append attempt rows to the landing table (one committed Spark job)."""
-    fetched.write.mode("append").parquet(landed_path)
+    """Append attempt rows to the landing table (one committed Spark job), with
+    each attempt's ``good`` flag and record count, so planning the next requests
+    reads small columns instead of parsing every landed body again."""
+    from catqual.functions.json_values import parse_items
+    items = F.when(F.col("http_status") == 200, parse_items(F.col("body")))
+    (fetched.withColumn("_items", items)
+     .select(*PAGE_FETCHES_SCHEMA.fieldNames(),
+             F.coalesce(F.col("_items").isNotNull(), F.lit(False)).alias("good"),
+             F.size("_items").cast("int").alias("records"))
+     .withColumn("records", F.when(F.col("good"), F.col("records")))
+     .write.mode("append").parquet(landed_path))
 
 
 def read_landed(spark: SparkSession, landed_path: str) -> DataFrame:
+    """The landed attempts in the ``page_fetches`` schema."""
     return spark.read.schema(PAGE_FETCHES_SCHEMA).parquet(landed_path)
 
 
+def landed_page_status(spark: SparkSession, landed_path: str) -> DataFrame:
+    """Per landed page, from the flags stored at landing (no body is read):
+    good, records of the chosen good attempt, attempts, page_limit and
+    last_status, as ``page_results(detail=True)`` gives them."""
+    flags = spark.read.schema(LANDED_FLAGS_SCHEMA).parquet(landed_path)
+    order = F.struct("attempt", "fetched_at", "fetch_id")
+    return (flags.groupBy("uid", "page_offset")
+            .agg(F.bool_or("good").alias("good"),
+                 F.max_by(F.when(F.col("good"), F.col("records")),
+                          F.struct(F.col("good"), order)).alias("records"),
+                 F.count_distinct("fetch_id").cast("long").alias("attempts"),
+                 F.max("page_limit").alias("page_limit"),
+                 F.max_by("http_status", order).alias("last_status")))
+
+
 def next_attempts(pending: DataFrame, landed: DataFrame) -> DataFrame:
     """Numbers the next attempt of each pending page after those already landed."""
     done = landed.groupBy("uid", "page_offset").agg(F.max("attempt").alias("_last"))

@@ -168,3 +168,17 @@ def test_legacy_report_names_and_types(spark):
         assert rows[uid].Unicidad == r.uniqueness
     both = scores.combine(legacy, legacy)
     assert both.count() == 2 * len(rows)
+
+
+def test_rewrite_keeps_a_partitioned_history_partitioned(spark, scratch):
+    folder = data_dir("sf0.01")
+    path = os.path.join(scratch, "history")
+    job_queries.report_snapshot_write(spark, folder, AS_OF, history_path=path)
+    before = spark.read.schema(HISTORY_SCHEMA).parquet(path).count()
+    jobs.rewrite_history(spark, path, SNAPSHOT_RULES)
+    assert any(d.startswith("run_date=") for d in storage.list_dirs(spark, path))
+    after = jobs.read_partitioned_history(spark, path)
+    assert after.count() == before
+    assert after.filter(F.col("run_date") == dt.date(2022, 8, 29)).count() == 0
+    again = job_queries.report_snapshot_write(spark, folder, AS_OF, history_path=path).count()
+    assert again == before

@@ -180,5 +180,9 @@ def test_rewrite_keeps_a_partitioned_history_partitioned(spark, scratch):
     after = jobs.read_partitioned_history(spark, path)
     assert after.count() == before
     assert after.filter(F.col("run_date") == dt.date(2022, 8, 29)).count() == 0
-    again = job_queries.report_snapshot_write(spark, folder, AS_OF, history_path=path).count()
-    assert again == before
+    # the rules also relabel the run written above (dates from 2022-08-29 on become
+    # 2022-08-27), so writing the same run again adds its date back
+    again = job_queries.report_snapshot_write(spark, folder, AS_OF, history_path=path)
+    report_rows = score_queries.quality_report(spark, folder, AS_OF).count()
+    assert again.count() == before + report_rows
+    assert again.filter(F.col("run_date") == AS_OF).count() == report_rows

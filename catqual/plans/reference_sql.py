@@ -235,6 +235,44 @@ SELECT uid, declared_rows FROM eligible
 WHERE uid NOT IN (SELECT uid FROM page_fetches)
 """
 
+_CELLS = """
+recs AS (SELECT uid, unnest(json_extract(body, '$[*]')) AS obj FROM chosen WHERE good),
+rows_per_uid AS (SELECT uid, count(*) AS rows FROM recs GROUP BY uid),
+cells AS (SELECT uid, obj, unnest(json_keys(obj)) AS k FROM recs),
+per_column AS (
+  SELECT c.uid, c.k AS "column", count(*)::BIGINT AS present,
+         count(*) FILTER (WHERE json_type(c.obj -> c.k) <> 'NULL')::BIGINT AS non_null,
+         any_value(r.rows)::BIGINT AS rows
+  FROM cells c JOIN rows_per_uid r ON r.uid = c.uid
+  GROUP BY c.uid, c.k
+)"""
+
+dataset_columns = f"""
+WITH {_PAGES}, {_CELLS}
+SELECT uid, "column", present, non_null, rows FROM per_column
+"""
+
+null_profile = f"""
+WITH {_PAGES}, {_CELLS}
+SELECT uid, "column", (rows - non_null)::BIGINT AS null_count FROM per_column
+"""
+
+schema_drift = f"""
+WITH {_PAGES}, {_CELLS},
+sets AS (
+  SELECT uid, list_sort(list_filter(json_keys(obj), lambda k: json_type(obj -> k) <> 'NULL')) AS ks
+  FROM recs
+),
+cols AS (
+  SELECT uid, count(*) AS columns, count(*) FILTER (WHERE non_null = rows) AS common
+  FROM per_column GROUP BY uid
+),
+distinct_sets AS (SELECT uid, count(DISTINCT ks) AS key_sets FROM sets GROUP BY uid)
+SELECT r.uid, r.rows::BIGINT AS rows, coalesce(c.columns, 0)::BIGINT AS columns,
+       d.key_sets::BIGINT AS key_sets, coalesce(c.common, 0)::BIGINT AS common_columns
+FROM rows_per_uid r JOIN distinct_sets d ON d.uid = r.uid LEFT JOIN cols c ON c.uid = r.uid
+"""
+
 streaming_fetch_monitor = f"""
 WITH {_PAGES}
 SELECT CAST(date_trunc('hour', fetched_at) AS TIMESTAMP) AS window_start,

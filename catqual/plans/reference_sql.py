@@ -165,6 +165,7 @@ _PAGES = f"""
 att AS (SELECT DISTINCT ON (fetch_id) *, coalesce({_GOOD}, false) AS good FROM page_fetches),
 pages AS (
   SELECT uid, page_offset, count(DISTINCT fetch_id)::BIGINT AS attempts, bool_or(good) AS good,
+         max(page_limit) AS page_limit,
          arg_max(CASE WHEN good THEN fetch_id END,
                  CASE WHEN good THEN [attempt::BIGINT, epoch_us(fetched_at), fetch_id] END) AS fetch_id,
          arg_max(http_status, [attempt::BIGINT, epoch_us(fetched_at), fetch_id]) AS last_status
@@ -273,6 +274,41 @@ SELECT r.uid, r.rows::BIGINT AS rows, coalesce(c.columns, 0)::BIGINT AS columns,
 FROM rows_per_uid r JOIN distinct_sets d ON d.uid = r.uid LEFT JOIN cols c ON c.uid = r.uid
 """
 
+audit_append = f"""
+WITH {_TYPED}, {_PAGES},
+st AS (SELECT uid, bool_or(NOT good) AS failed FROM chosen GROUP BY uid)
+SELECT e.uid,
+       CASE WHEN st.uid IS NULL THEN 'not fetched' WHEN st.failed THEN 'fetch failed'
+            ELSE 'procesado' END AS message
+FROM eligible e LEFT JOIN st ON st.uid = e.uid
+"""
+
+run_resume_plan = f"""
+WITH {_TYPED}, {_PAGES},
+planned AS (
+  SELECT uid, unnest(generate_series(0, greatest(declared_rows, 1) - 1, 1000))::BIGINT AS page_offset
+  FROM eligible
+),
+tried AS (SELECT * FROM chosen WHERE uid IN (SELECT uid FROM eligible)),
+never AS (
+  SELECT p.uid, p.page_offset, 'planned' AS reason FROM planned p
+  WHERE NOT EXISTS (SELECT 1 FROM tried t WHERE t.uid = p.uid AND t.page_offset = p.page_offset)
+),
+retry AS (SELECT uid, page_offset, 'retry' AS reason FROM tried WHERE NOT good),
+last_good AS (
+  SELECT uid, max(page_offset) AS off, arg_max(records, page_offset) AS recs,
+         arg_max(page_limit, page_offset) AS lim
+  FROM tried WHERE good GROUP BY uid
+),
+cont AS (
+  SELECT g.uid, (g.off + g.lim)::BIGINT AS page_offset, 'continue' AS reason FROM last_good g
+  WHERE g.recs = g.lim
+    AND NOT EXISTS (SELECT 1 FROM planned p WHERE p.uid = g.uid AND p.page_offset = g.off + g.lim)
+    AND NOT EXISTS (SELECT 1 FROM tried t WHERE t.uid = g.uid AND t.page_offset = g.off + g.lim)
+)
+SELECT * FROM never UNION ALL SELECT * FROM retry UNION ALL SELECT * FROM cont
+"""
+
 streaming_fetch_monitor = f"""
 WITH {_PAGES}
 SELECT CAST(date_trunc('hour', fetched_at) AS TIMESTAMP) AS window_start,

@@ -99,6 +99,20 @@ def stale_datasets(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> Data
                     (F.col("age_days") - F.col("limit_days")).cast("int").alias("days_overdue")))
 
 
+def freshness_by_cadence(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Per update-cadence label (as stored) and owner: eligible datasets, how
+    many are fresh, the share fresh and the label's day limit, to show which
+    cadences owners fail to keep."""
+    fresh = cat_ops.freshness_fields(_eligible(spark, tables_dir), as_of_col(as_of))
+    return (fresh.groupBy("update_frequency", "owner")
+            .agg(F.count(F.lit(1)).alias("datasets"),
+                 F.count_if(F.col("freshness") == 10).alias("fresh"),
+                 F.max("limit_days").alias("limit_days"))
+            .withColumn("fresh_share", F.col("fresh") / F.col("datasets"))
+            .select("update_frequency", "owner", "datasets", "fresh", "fresh_share",
+                    "limit_days"))
+
+
 def catalog_field_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each raw metadata field is filled (and blank) over current rows."""
     catalog = Tables(spark, tables_dir).catalog()

@@ -117,6 +117,15 @@ SELECT uid, owner, update_frequency, updated_on, limit_days,
 FROM scored WHERE freshness = 0
 """
 
+freshness_by_cadence = f"""
+WITH {_TYPED}, {_FRESH}
+SELECT update_frequency, owner, count(*)::BIGINT AS datasets,
+       count(*) FILTER (WHERE freshness = 10)::BIGINT AS fresh,
+       (count(*) FILTER (WHERE freshness = 10))::DOUBLE / count(*) AS fresh_share,
+       max(limit_days)::INT AS limit_days
+FROM scored GROUP BY update_frequency, owner
+"""
+
 frequency_label_audit = f"""
 WITH {_TYPED}
 SELECT update_frequency AS label, count(*)::BIGINT AS assets, ({_LIMIT})::INT AS limit_days,

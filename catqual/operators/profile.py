@@ -119,17 +119,25 @@ def record_groups(stream: DataFrame, fingerprint: bool = False) -> DataFrame:
     per_record = stream.select(
         "uid", "bad", "row_pos", content.alias("_content"),
         F.coalesce(null_keys(vrec), _empty_keys()).alias("_nulls"))
-    key = (F.unhex(F.sha2(F.to_json(F.col("_content")), 256)) if fingerprint
-           else F.col("_content"))
-    per_record = per_record.select(
-        "uid", "bad", "row_pos", key.alias("row_key"),
-        F.col("_content.key").alias("keys"), "_nulls")
-    keyed = per_record.select("uid", "bad", "row_pos", "row_key", "keys",
+    if fingerprint:
+        # the key names travel with the digest (they cannot be read back from it)
+        per_record = per_record.select(
+            "uid", "bad", "row_pos",
+            F.unhex(F.sha2(F.to_json(F.col("_content")), 256)).alias("row_key"),
+            F.col("_content.key").alias("keys"), "_nulls")
+        group_keys = ["uid", "row_key", "keys", "nk"]
+    else:
+        per_record = per_record.withColumnRenamed("_content", "row_key")
+        group_keys = ["uid", "row_key", "nk"]
+    keyed = per_record.select(*group_keys[:-1], "bad", "row_pos",
                               F.explode(F.concat(F.array(_no_key()), F.col("_nulls"))).alias("nk"))
-    return (keyed.groupBy("uid", "row_key", "keys", "nk")
-            .agg(F.count("row_key").alias("copies"),
-                 F.min("row_pos").alias("first_row_pos"),
-                 F.bool_or("bad").alias("bad")))
+    groups = (keyed.groupBy(*group_keys)
+              .agg(F.count("row_key").alias("copies"),
+                   F.min("row_pos").alias("first_row_pos"),
+                   F.bool_or("bad").alias("bad")))
+    if not fingerprint:
+        groups = groups.withColumn("keys", F.col("row_key.key"))
+    return groups
 
 
 def duplicate_groups(groups: DataFrame) -> DataFrame:

@@ -318,6 +318,44 @@ cont AS (
 SELECT * FROM never UNION ALL SELECT * FROM retry UNION ALL SELECT * FROM cont
 """
 
+_KIND = r"""CASE
+      WHEN json_type(obj -> k) = 'NULL' THEN NULL
+      WHEN json_type(obj -> k) IN ('OBJECT', 'ARRAY') THEN 'nested'
+      WHEN json_type(obj -> k) = 'BOOLEAN' THEN 'boolean'
+      WHEN json_type(obj -> k) IN ('BIGINT', 'UBIGINT') THEN 'integer'
+      WHEN json_type(obj -> k) = 'DOUBLE' THEN 'decimal'
+      WHEN regexp_full_match(obj ->> k, '\s*') THEN 'empty'
+      WHEN regexp_full_match(obj ->> k, '[+-]?[0-9]+') THEN 'integer'
+      WHEN regexp_full_match(obj ->> k, '[+-]?[0-9]*[.,][0-9]+([eE][+-]?[0-9]+)?') THEN 'decimal'
+      WHEN regexp_full_match(obj ->> k,
+           '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?') THEN 'date'
+      WHEN lower(obj ->> k) IN ('true', 'false') THEN 'boolean'
+      ELSE 'text' END"""
+
+_KIND_NAMES = ["integer", "decimal", "date", "boolean", "nested", "empty", "text"]
+
+column_value_types = f"""
+WITH {_PAGES}, {_CELLS},
+kinds AS (SELECT uid, k AS "column", {_KIND} AS kind FROM cells),
+counts AS (
+  SELECT uid, "column", count(kind)::BIGINT AS non_null,
+         """ + ",\n         ".join(
+    f"count(*) FILTER (WHERE kind = '{k}')::BIGINT AS {k}" for k in _KIND_NAMES) + """
+  FROM kinds GROUP BY uid, "column"
+),
+ranked AS (
+  SELECT uid, "column", kind, n,
+         row_number() OVER (PARTITION BY uid, "column" ORDER BY n DESC, ord ASC) AS rn
+  FROM (""" + "\n        UNION ALL ".join(
+    f"SELECT uid, \"column\", '{k}' AS kind, {k} AS n, {i} AS ord FROM counts"
+    for i, k in enumerate(_KIND_NAMES)) + """)
+)
+SELECT c.uid, c."column", c.non_null, """ + ", ".join(f"c.{k}" for k in _KIND_NAMES) + """,
+       CASE WHEN c.non_null > 0 THEN r.kind END AS dominant_kind,
+       CASE WHEN c.non_null > 0 THEN r.n / c.non_null END AS dominant_share
+FROM counts c JOIN ranked r ON r.uid = c.uid AND r."column" = c."column" AND r.rn = 1
+"""
+
 streaming_fetch_monitor = f"""
 WITH {_PAGES}
 SELECT CAST(date_trunc('hour', fetched_at) AS TIMESTAMP) AS window_start,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,16 +34,24 @@ def build_session(app_name: str = "catqual", master: str | None = None,
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables, read from
-    ``spark.checkpoint.dir``."""
+    ``spark.checkpoint.dir``. Where that is unset, a local session gets a temporary
+    folder of its own; a cluster has no such default, as its machines share none."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not base and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        base = _local_dir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder "
                            "for staged tables and streaming checkpoints")
     return base.rstrip("/")
 
 
+@functools.cache
+def _local_dir() -> str:
+    return tempfile.mkdtemp(prefix="catqual-shared-")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh location under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/catqual-{uuid.uuid4().hex[:12]}/{name}"

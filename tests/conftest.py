@@ -32,8 +32,6 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="catqual-ckpt-"))
     yield session
 
 

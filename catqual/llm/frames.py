@@ -34,6 +34,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``dropped``; rows without an id stay.
+
+    The ids are stored first. Their size is then known, and Spark moves the texts only if
+    there are too many ids to send to every task.
+    """
+    ids = stored(dropped.select("doc_id").distinct(), "dropped")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def id_order(column: str):
     """A row's id as a number to order by; a missing id comes after every other."""
     return F.coalesce(F.col(column).cast("long"), F.lit(2**63 - 1))

@@ -86,25 +86,25 @@ def _gradients(model: dict, x: np.ndarray, first: np.ndarray, y: np.ndarray, sha
 
 
 def fit(bags: list[np.ndarray], y: np.ndarray, share: np.ndarray, width: int = 24, attention: int = 12,
-        rounds: int = 12, batch: int = 128, seed: int = 7) -> dict:
+        steps: int = 600, batch: int = 128, seed: int = 7) -> dict:
     """Learn the model from documents given as their passages' features, labels of 0 or 1 and
-    weights, by Adam over shuffled batches."""
+    weights, by ``steps`` Adam updates over shuffled batches."""
     random = np.random.default_rng(seed)
     shapes = {"encode": (bags[0].shape[1], width), "encode0": width, "value": (width, attention),
               "gate": (width, attention), "attend": attention, "score": width, "score0": 1}
     model = {k: (random.normal(0, 0.3, s) * (not k.endswith("0"))).astype(np.float32) for k, s in shapes.items()}
-    mean, square, step = {k: 0 for k in model}, {k: 0 for k in model}, 0
-    for _ in range(rounds):
-        order = random.permutation(len(bags))
-        for rows in np.array_split(order, max(1, len(order) // batch)):
-            sizes = np.array([len(bags[r]) for r in rows])
-            step += 1
-            change = _gradients(model, np.concatenate([bags[r] for r in rows]), np.cumsum(sizes) - sizes,
-                                y[rows], share[rows])
-            for k, g in change.items():
-                mean[k], square[k] = 0.9 * mean[k] + 0.1 * g, 0.99 * square[k] + 0.01 * g * g
-                model[k] -= (0.01 * (mean[k] / (1 - 0.9 ** step))
-                             / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-7)).astype(np.float32)
+    mean, square, order = {k: 0 for k in model}, {k: 0 for k in model}, []
+    for step in range(1, steps + 1):
+        if len(order) == 0:
+            order = random.permutation(len(bags))
+        rows, order = order[:batch], order[batch:]
+        sizes = np.array([len(bags[r]) for r in rows])
+        change = _gradients(model, np.concatenate([bags[r] for r in rows]), np.cumsum(sizes) - sizes,
+                            y[rows], share[rows])
+        for k, g in change.items():
+            mean[k], square[k] = 0.9 * mean[k] + 0.1 * g, 0.99 * square[k] + 0.01 * g * g
+            model[k] -= (0.01 * (mean[k] / (1 - 0.9 ** step))
+                         / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-7)).astype(np.float32)
     return model
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catqual.llm.components import connected_components
-from catqual.llm.frames import id_order, read_table, stored, texts
+from catqual.llm.frames import id_order, read_table, stored, texts, without_ids
 
 BITS = 64
 
@@ -105,7 +105,7 @@ def first_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4) ->
     """The documents without near-duplicates of one with a smaller ``doc_id``."""
     groups = near_duplicates(docs, shingle, distance)
     dropped = groups.where(id_order("id") != id_order("component")).select(F.col("id").alias("doc_id"))
-    return docs.join(dropped.distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, dropped)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ are decided by names (64-bit hashes) of whole strings, never by comparing texts
 
 from __future__ import annotations
 
-from functools import reduce
+import functools
 
 import numpy as np
 import pyarrow as pa
@@ -173,28 +173,31 @@ def repeated_stretches(docs: DataFrame, length: int = 50, buckets: int = 3,
     found = [stored(rows.mapInArrow(_send(length, bucket, buckets, parts), sent)
                     .groupBy("part").applyInArrow(_sort(length), "id long, first int, last int"), "stretches")
              for bucket in range(buckets)]
-    return reduce(DataFrame.union, found)
+    return functools.reduce(DataFrame.union, found)
 
 
 def without_repeats(docs: DataFrame, length: int = 50, buckets: int = 3, doc_id: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+                    text: str = "text", carried: tuple[str, ...] = (), characters: bool = False) -> DataFrame:
     """Cut from each text every byte that ``repeated_stretches`` covers.
 
     Returns one row per input row: its id, ``removed`` (the cut stretches [first, last) of
     UTF-8 bytes, merged) and ``kept`` (the remaining bytes). A null text counts as empty.
+    The columns named in ``carried`` come along in a struct of that name. With
+    ``characters``, a character that is covered in part stays, so what is kept is text.
     Rows without an id are kept whole and cut nothing from others. Rows that repeat an id
     should hold the same text; each is cut at the places found for that id.
     """
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"),
+                       F.struct(F.col(doc_id), *carried).alias("carried"))
     places = repeated_stretches(rows, length, buckets).groupBy("id").agg(
         F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
-    kind = rows.schema["id"].dataType.simpleString()
+    kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("id", "carried"))
     return rows.join(places, "id", "left").mapInArrow(
-        _cut, f"id {kind}, removed array<struct<first:int,last:int>>, kept binary") \
+        functools.partial(_cut, characters), f"{kinds}, removed array<struct<first:int,last:int>>, kept binary") \
         .withColumnRenamed("id", doc_id)
 
 
-def _cut(batches):
+def _cut(characters: bool, batches):
     for batch in portions(batches, "text"):
         data, at = packed(batch.column("text"))
         removed, kept = [], []
@@ -208,14 +211,17 @@ def _cut(batches):
             np.add.at(change, np.minimum(first.values.to_numpy(), b - a), 1)
             np.add.at(change, np.minimum(last.values.to_numpy(), b - a), -1)
             covered = np.cumsum(change[:-1]) > 0
+            if characters and covered.any():
+                begins = (data[a:b] & 0xC0) != 0x80
+                covered = np.logical_and.reduceat(covered, np.flatnonzero(begins))[np.cumsum(begins) - 1]
             edge = np.diff(np.concatenate(([False], covered, [False])).astype(np.int8))
             removed.append([{"first": x, "last": y} for x, y in
                             zip(np.flatnonzero(edge == 1).tolist(), np.flatnonzero(edge == -1).tolist())])
             kept.append(data[a:b][~covered].tobytes())
         pair = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(removed, pair), pa.array(kept, pa.binary())],
-            ["id", "removed", "kept"])
+            [batch.column("id"), batch.column("carried"), pa.array(removed, pair), pa.array(kept, pa.binary())],
+            ["id", "carried", "removed", "kept"])
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

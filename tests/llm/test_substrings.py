@@ -57,3 +57,13 @@ def test_rows_without_id_and_no_rows(spark):
     assert sorted((str(r.doc_id), len(r.kept)) for r in got) == \
         [("3", len(text)), ("3", len(text)), ("4", 0), ("None", len(text))]
     assert substrings.without_repeats(documents(spark, [])).count() == 0
+
+
+def test_kept_characters_stay_whole(spark):
+    """The repeat begins in the middle of a two-byte character."""
+    tail = "ein gemeinsamer Satz, der in beiden Texten genau gleich steht"
+    rows = [(1, "ä" + tail), (2, "Ĥ" + tail), (3, "x" * 9), (4, None)]
+    assert "ä".encode()[-1:] == "Ĥ".encode()[-1:]
+    cut = substrings.without_repeats(documents(spark, rows), carried=("lang", "source"), characters=True)
+    got = {r.doc_id: (bytes(r.kept).decode(), r.carried.lang) for r in cut.collect()}
+    assert got == {1: ("ä" + tail, "en"), 2: ("Ĥ", "en"), 3: ("x" * 9, "en"), 4: ("", "en")}

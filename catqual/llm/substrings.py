@@ -72,7 +72,7 @@ def _stretches(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _send(length: int, bucket: int, buckets: int, parts: int):
     """Deal the suffixes of one bucket, as stretches of text, to the tasks that sort them."""
     def send(batches):
-        for batch in portions(batches, "text", 2 << 20):
+        for batch in portions(batches, "text", 1 << 20):
             data, at = packed(batch.column("text"))
             if len(data) < length:
                 continue
@@ -157,7 +157,7 @@ def _sort(length: int):
 
 
 def repeated_stretches(docs: DataFrame, length: int = 50, buckets: int = 3,
-                       part_bytes: int = 24 << 20) -> DataFrame:
+                       part_bytes: int = 6 << 20) -> DataFrame:
     """Stretches [first, last) of UTF-8 bytes of each text in which every byte stands in a
     string of ``length`` bytes that also starts in a text with a smaller id.
 

@@ -60,9 +60,13 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     """
     known = F.array(*(_template(name, content, least) for name, content in templates))
     passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n")))
-    rows = docs.select(F.col(doc_id).alias("id"), F.explode(passages).alias("notice"))
-    normal = F.trim(F.regexp_replace(F.lower("notice"), r"[^\p{L}\p{N}]+", " "))
-    rows = rows.select("id", "notice", F.split(normal, " ").alias("words"))
+
+    def normal(passage):
+        words = F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " "))
+        return F.struct(passage.alias("notice"), F.split(words, " ").alias("words"))
+    # Normalised before they become rows, as Spark would else repeat that for every use.
+    rows = docs.select(F.col(doc_id).alias("id"), F.explode(F.transform(passages, normal)).alias("passage")) \
+        .select("id", "passage.*")
     size = F.size("words") - 1
     rows = rows.withColumn("near", F.filter(known, lambda t: size.between(t["low"], t["high"]))) \
         .where(F.size("near") > 0)

@@ -1,6 +1,6 @@
 """Approximate profiles with mergeable sketches.
 
-Each estimate is an aggregate whose buffer is a fixed-size sketch (HyperLogLog++
+Each estimate is an aggregate whose buffer is a fixed-size sketch (a theta sketch
 for distinct counts, a frequent-items sketch for top values), combined map-side
 and merged after the shuffle. Only sketches cross the network, never the
 records, and a dataset holding a large share of all rows costs one sketch per
@@ -14,23 +14,28 @@ from pyspark.sql import functions as F
 
 from catqual.functions.json_values import row_key, text_record
 
-# Relative standard deviation of the HyperLogLog++ estimates: 1%, so a 5% error
-# is five standard deviations away.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the hashes a theta sketch keeps. Counts below that are exact;
+# beyond it the relative standard deviation is 0.8%, so a 5% error is six away.
+DISTINCT_HASHES = 14
 
 # Frequent-items sketch size; its count error is a few parts in ten thousand of
 # the cells of a column, well inside the 1% the report allows.
 TOP_ITEMS_TRACKED = 10000
 
 
-def distinct_records(stream: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct(column: str):
+    # The sketch ignores empty texts, so every value gets a first character.
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), column), DISTINCT_HASHES))
+
+
+def distinct_records(stream: DataFrame) -> DataFrame:
     """Per uid with records: n and the estimated number of distinct records
     (exact content equality), never above n."""
     recs = stream.filter(F.col("vrec").isNotNull()).select(
         "uid", F.to_json(row_key(F.col("vrec"))).alias("_k"))
     return (recs.groupBy("uid")
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.approx_count_distinct("_k", rsd).alias("_est"))
+                 _distinct("_k").alias("_est"))
             .select("uid", F.col("n").cast("long"),
                     F.least(F.col("_est"), F.col("n")).cast("long").alias("distinct_estimate")))
 
@@ -42,11 +47,11 @@ def cells(stream: DataFrame) -> DataFrame:
     return recs
 
 
-def column_cardinality(stream: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def column_cardinality(stream: DataFrame) -> DataFrame:
     """Per (uid, column): non-null cells and estimated distinct values."""
     return (cells(stream).groupBy("uid", "column")
             .agg(F.count("value").alias("non_null"),
-                 F.approx_count_distinct("value", rsd).alias("_est"))
+                 _distinct("value").alias("_est"))
             .select("uid", "column", F.col("non_null").cast("long"),
                     F.least(F.col("_est"), F.col("non_null")).cast("long")
                     .alias("distinct_estimate")))

@@ -90,7 +90,9 @@ def staleness_forecast(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) ->
            .withColumn("expected_update", F.date_add(F.col("updated_on"),
                                                      F.col("update_gap_days").cast("int"))))
     late = F.col("age_at_next_run") > F.col("limit_days")
-    updates_in_time = F.coalesce(F.col("expected_update") <= F.col("next_run_date"), F.lit(False))
+    # An expected update that has already passed did not happen.
+    updates_in_time = F.coalesce((F.col("expected_update") > run_date)
+                                 & (F.col("expected_update") <= F.col("next_run_date")), F.lit(False))
     stale = F.coalesce(late & ~updates_in_time, F.lit(True))
     return out.select("uid", "owner", "update_frequency", "updated_on", "limit_days",
                       "next_run_date", "age_at_next_run",

@@ -13,8 +13,8 @@ scorer counts them once. Land the responses before scoring, so scoring never
 re-requests.
 
 Transports are small picklable callables ``(uid, offset, limit) -> (status,
-body, error)``: ``HttpTransport`` asks the portal, ``FolderTransport`` serves
-responses kept in a folder (a mirror of landed pages, e.g. to replay a run).
+body, error)``: ``HttpTransport`` asks the portal. ``LandedPages`` answers a whole
+plan from a table of pages instead (e.g. to replay a run).
 """
 
 from __future__ import annotations
@@ -71,21 +71,30 @@ class HttpTransport:
             return None, None, f"{type(e).__name__}: {e}"
 
 
-class FolderTransport:
-    """Serves ``{root}/uid={uid}/page_offset={offset}/*`` as a 200 response and
-    answers 404 for pages it does not hold."""
+class LandedPages:
+    """Answers page requests from a table of page bodies (uid, page_offset, body).
 
-    def __init__(self, root: str):
-        self.root = root[len("file:"):] if root.startswith("file:") else root
+    The requests are joined with the table, so it can lie wherever Spark reads. As the
+    portal does, a page past a dataset's last one is an empty array; other pages that
+    the table lacks are answered 404.
+    """
 
-    def __call__(self, uid: str, offset: int, limit: int):
-        folder = os.path.join(self.root, f"uid={urllib.parse.quote(uid, safe='-_.')}",
-                              f"page_offset={offset}")
-        if not os.path.isdir(folder):
-            return 404, '{"error": true, "message": "not found"}', None
-        parts = sorted(p for p in os.listdir(folder) if not p.startswith((".", "_")))
-        body = "".join(open(os.path.join(folder, p), encoding="utf-8").read() for p in parts)
-        return 200, body.rstrip("\n"), None
+    def __init__(self, pages: DataFrame):
+        self.pages = pages.select("uid", "page_offset", "body")
+
+    def fetch(self, plan: DataFrame, run_id: str) -> DataFrame:
+        last = self.pages.groupBy("uid").agg(F.max("page_offset").alias("_last"))
+        past = F.col("page_offset") > F.col("_last")
+        found = F.col("body").isNotNull() | F.coalesce(past, F.lit(False))
+        key = F.xxhash64(F.lit(run_id), "uid", "page_offset", "first_attempt")
+        rows = plan.join(self.pages, ["uid", "page_offset"], "left").join(last, "uid", "left")
+        return rows.select(
+            F.shiftrightunsigned(key, 1).alias("fetch_id"), "uid", "page_offset", "page_limit",
+            F.col("first_attempt").cast("int").alias("attempt"),
+            F.current_timestamp().alias("fetched_at"),
+            F.when(found, 200).otherwise(404).cast("int").alias("http_status"),
+            F.when(past, "[]").otherwise(F.col("body")).alias("body"),
+            F.lit(None).cast("string").alias("error"))
 
 
 def attempt_id(run_id: str, uid: str, offset: int, attempt: int) -> int:
@@ -128,6 +137,8 @@ def fetch_pages(plan: DataFrame, transport, run_id: str, max_attempts: int = 3,
     """Request every page of ``plan`` (uid, page_offset, page_limit and optionally
     first_attempt) and return one row per attempt, in the ``page_fetches``
     schema. ``concurrency`` sets how many tasks request at once."""
+    if isinstance(transport, LandedPages):
+        return transport.fetch(plan, run_id)
     # Ship this module's code with the task, so executors need no installed copy.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     cols = ["uid", "page_offset", "page_limit"]

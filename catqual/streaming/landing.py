@@ -121,7 +121,6 @@ def stream_quality_report(spark: SparkSession, catalog: DataFrame, fetches_path:
         bucket = uid_bucket(F.col("uid"), buckets)
         batch.withColumn("bucket", bucket).write.mode("append").partitionBy("bucket") \
             .parquet(landed_path)
-        # The ids of one micro-batch: bounded by the batch size, so broadcast.
         touched_uids = batch.select("uid").distinct()
         touched = [r.bucket for r in
                    touched_uids.select(bucket.alias("bucket")).distinct().collect()]
@@ -129,12 +128,12 @@ def stream_quality_report(spark: SparkSession, catalog: DataFrame, fetches_path:
             return
         landed = (s.read.schema(LANDED_SCHEMA).parquet(landed_path)
                   .filter(F.col("bucket").isin(touched)).drop("bucket")
-                  .join(F.broadcast(touched_uids), "uid", "left_semi"))
+                  .join(touched_uids, "uid", "left_semi"))
         fresh = report.quality_frame(catalog, landed, as_of, policy)
         if storage.exists(spark, report_path):
             kept = (s.read.schema(REPORT_BUCKETED_SCHEMA).parquet(report_path)
                     .filter(F.col("bucket").isin(touched)).drop("bucket")
-                    .join(F.broadcast(touched_uids), "uid", "left_anti"))
+                    .join(touched_uids, "uid", "left_anti"))
             fresh = fresh.unionByName(kept)
         rows = _checkpoint(fresh.withColumn("bucket", bucket))
         (rows.write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket")

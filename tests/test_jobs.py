@@ -110,19 +110,22 @@ def test_run_scoring_rerun_keeps_one_audit_row_per_dataset(spark, scratch):
     assert processed == {r.uid for r in spark.read.parquet(rep).collect()}
 
 
-class FlakyFolder(fetch.FolderTransport):
-    """Answers 503 to the first request of each page, then serves the folder."""
+class FlakyFolder:
+    """Answers 503 to the first request of each page, then serves the folder's file."""
 
     def __init__(self, root, marks):
-        super().__init__(root)
-        self.marks = marks
+        self.root, self.marks = root, marks
 
     def __call__(self, uid, offset, limit):
         mark = os.path.join(self.marks, f"{uid}-{offset}")
         if not os.path.exists(mark):
             open(mark, "w").close()
             return 503, '{"error": "busy"}', None
-        return super().__call__(uid, offset, limit)
+        page = os.path.join(self.root, f"{uid}-{offset}")
+        if not os.path.exists(page):
+            return 404, '{"error": "not found"}', None
+        with open(page, encoding="utf-8") as file:
+            return 200, file.read(), None
 
 
 def test_fetch_retries_and_resumes(spark, scratch):
@@ -132,7 +135,10 @@ def test_fetch_retries_and_resumes(spark, scratch):
     from catqual.operators import pages as page_ops
     mirror = os.path.join(scratch, "mirror")
     good = page_ops.page_results(tables.fetches(), with_body=True).filter(F.col("good"))
-    good.select("uid", "page_offset", "body").write.partitionBy("uid", "page_offset").text(mirror)
+    os.makedirs(mirror)
+    for row in good.select("uid", "page_offset", "body").collect():
+        with open(os.path.join(mirror, f"{row.uid}-{row.page_offset}"), "w", encoding="utf-8") as file:
+            file.write(row.body)
     marks = os.path.join(scratch, "marks")
     os.makedirs(marks)
     landed_path = os.path.join(scratch, "landed")
@@ -145,6 +151,37 @@ def test_fetch_retries_and_resumes(spark, scratch):
     assert len(again) == len(rows)
 
 
+def test_fetch_reads_a_dataset_far_larger_than_declared(spark, scratch):
+    """One declared row, but 300 full pages and a last one with a single row."""
+    catalog = Tables(spark, data_dir("sf0.001")).catalog()
+    from catqual.operators import catalog as cat_ops
+    uid = cat_ops.eligible(cat_ops.typed_current(catalog)).first().uid
+    catalog = catalog.filter(F.col("uid") == uid).withColumn("row_count", F.lit("1"))
+    pages = [(uid, 2 * k, '[{"a":"1"},{"a":"2"}]' if k < 300 else '[{"a":"3"}]') for k in range(301)]
+    source = fetch.LandedPages(spark.createDataFrame(pages, "uid string, page_offset long, body string"))
+    landed = jobs.fetch_catalog(spark, catalog, source, os.path.join(scratch, "landed"), "t", page_size=2)
+    bodies = {r.page_offset: r.body for r in landed.collect()}
+    assert {o: b for o, b in bodies.items() if b != "[]"} == {o: b for _, o, b in pages}
+
+
+def test_fetch_gives_up_on_pages_that_keep_failing(spark, scratch):
+    catalog = Tables(spark, data_dir("sf0.001")).catalog()
+    landed = jobs.fetch_catalog(spark, catalog, lambda uid, offset, limit: (503, None, None),
+                                os.path.join(scratch, "landed"), "t", max_attempts=2, page_attempts=4, backoff=0.0)
+    assert {r["count"] for r in landed.groupBy("uid", "page_offset").count().collect()} == {4}
+
+
+def test_empty_report_clears_its_date(spark, scratch):
+    path = os.path.join(scratch, "history")
+    jobs.init_history(Tables(spark, data_dir("sf0.001")).history(), path)
+    rep = score_queries.quality_report(spark, data_dir("sf0.001"), AS_OF)
+    before = jobs.read_partitioned_history(spark, path).count()
+    jobs.write_snapshot(rep, path, AS_OF)
+    assert jobs.read_partitioned_history(spark, path).count() > before
+    jobs.write_snapshot(rep.limit(0), path, AS_OF)
+    assert jobs.read_partitioned_history(spark, path).count() == before
+
+
 def test_audit_reset_leaves_only_the_seed(spark, scratch):
     path = os.path.join(scratch, "audit")
     Tables(spark, data_dir("odd")).audit().write.parquet(path)

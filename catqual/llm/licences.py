@@ -45,6 +45,7 @@ def _template(name: str, text: str, least: float):
         F.lit(name).alias("licence"), F.lit(size).alias("size"),
         # Even if the shorter lay whole in the longer, sizes outside could not reach ``least``.
         F.lit(size * least / (2 - least) - 1e-9).alias("low"), F.lit(size * (2 - least) / least + 1e-9).alias("high"),
+        F.array(*(F.lit(" ".join(p)) for p in pairs)).alias("names"),
         F.array(*(F.struct(F.lit(" ".join(p)).alias("pair"), F.lit(n).alias("n")) for p, n in pairs.items())).alias("pairs"))
 
 
@@ -72,6 +73,11 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
         .where(F.size("near") > 0)
     pairs = F.zip_with(F.slice("words", 1, size), F.slice("words", F.lit(2), size), lambda a, b: F.concat(a, F.lit(" "), b))
     rows = rows.select("id", "notice", pairs.alias("pairs"), F.explode("near").alias("t"))
+    # Different pairs in common must nearly reach the coefficient by themselves; only a pair
+    # that the template repeats can count more than once.
+    common = F.size(F.array_intersect("pairs", "t.names"))
+    needed = least * (F.size("pairs") + F.col("t.size")) / 2 - (F.col("t.size") - F.size("t.names"))
+    rows = rows.where((common > 0) & (common >= needed - 1e-9))
     shared = F.aggregate("t.pairs", F.lit(0), lambda total, p: total + F.least(
         p["n"], F.size(F.filter("pairs", lambda x: x == p["pair"]))))
     alike = rows.select("id", "notice", "t.licence", (2 * shared / (F.size("pairs") + F.col("t.size"))).alias("similarity")) \

@@ -92,7 +92,8 @@ def test_staleness_forecast_follows_its_rule(spark, folder):
             assert r.predicted_stale
         else:
             assert r.age_at_next_run == (r.next_run_date - r.updated_on).days
-            in_time = r.expected_update is not None and r.expected_update <= r.next_run_date
+            # An update expected before today is overdue, not in time.
+            in_time = r.expected_update is not None and AS_OF < r.expected_update <= r.next_run_date
             assert r.predicted_stale == (r.age_at_next_run > r.limit_days and not in_time)
             if r.update_gap_days is not None:
                 assert r.expected_update == r.updated_on + dt.timedelta(days=r.update_gap_days)

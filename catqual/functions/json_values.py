@@ -12,7 +12,7 @@ and the VARIANT keeps each value's JSON type. From a variant value we derive
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ITEMS_TYPE = "array<map<string,variant>>"
@@ -21,11 +21,21 @@ ITEMS_TYPE = "array<map<string,variant>>"
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_items(body: Column) -> Column:
-    """The body as an array of row maps; NULL unless it is a JSON array of objects
-    (a JSON null element also makes it NULL)."""
-    items = F.from_json(body, ITEMS_TYPE, JSON_OPTIONS)
-    return F.when(F.forall(items, lambda x: x.isNotNull()), items)
+def parse_items(df: DataFrame, name: str = "items", body: Column | None = None) -> DataFrame:
+    """Adds the body (column ``body`` by default) as an array of row maps; NULL unless
+    all of it is one JSON array of objects (a JSON null element also makes it NULL).
+
+    Spark's parser stops after the first complete value, so text after the array would
+    pass. The body is therefore read as the first of two elements of an outer array:
+    anything left behind it breaks that array or changes its length. The parsed value
+    is a column of its own, so that Spark evaluates it once however often it is used."""
+    outer = F.concat(F.lit("["), F.col("body") if body is None else body, F.lit(",[]]"))
+    parsed = F.col("_parsed")
+    whole = (F.size(parsed) == 2) & (F.size(parsed[1]) == 0)
+    return (df.withColumn("_parsed", F.from_json(outer, f"array<{ITEMS_TYPE}>", JSON_OPTIONS))
+            .withColumn(name, F.when(whole & F.forall(parsed[0], lambda x: x.isNotNull()),
+                                     parsed[0]))
+            .drop("_parsed"))
 
 
 def value_text(v: Column) -> Column:

@@ -26,10 +26,8 @@ def good_attempt(status: Column, items: Column) -> Column:
 
 def attempts(fetches: DataFrame) -> DataFrame:
     """One row per landed attempt row with ``items`` (parsed body) and ``good``."""
-    items = parse_items(F.col("body"))
-    return (fetches
-            .withColumn("items", items)
-            .withColumn("good", good_attempt(F.col("http_status"), F.col("items"))))
+    return parse_items(fetches).withColumn(
+        "good", good_attempt(F.col("http_status"), F.col("items")))
 
 
 def outcome_label(status: Column, good: Column) -> Column:
@@ -41,15 +39,16 @@ def outcome_label(status: Column, good: Column) -> Column:
             .otherwise(F.concat(F.lit("http_"), status.cast("string"))))
 
 
-def page_results(fetches: DataFrame, with_body: bool = False,
-                 detail: bool = False) -> DataFrame:
-    """One row per page: good (some attempt is good), the chosen good attempt's
-    fetch_id and parsed items (and body if asked) and records in it.
+def page_results(fetches: DataFrame, with_body: bool = False, detail: bool = False,
+                 keys: tuple[str, ...] = ("uid", "page_offset")) -> DataFrame:
+    """One row per page (per value of ``keys``): good (some attempt is good), the
+    chosen good attempt's fetch_id and parsed items (and body if asked) and records in it.
 
     Attempts are gathered per page first (a page has a handful of attempts, and
     ``collect_set`` drops landed copies map-side), so the shuffle carries raw
-    bodies, which are smaller than parsed ones, and each body is parsed after
-    it, spread over all page partitions. Only 200 responses are parsed.
+    bodies, which are smaller than parsed ones. Each body of a 200 response is then
+    parsed once, spread over all page partitions, and the best attempt is picked
+    without a second shuffle.
 
     ``detail`` adds attempts (distinct fetch_ids), page_limit and last_status
     (http_status of the page's greatest attempt).
@@ -57,35 +56,26 @@ def page_results(fetches: DataFrame, with_body: bool = False,
     fields = ["attempt", "fetched_at", "fetch_id", "http_status", "body", "page_limit"]
     # The page key is always set; saying so up front keeps every use of the page
     # results in one plan identical, so Spark shares one scan and shuffle.
-    keyed = fetches.filter(F.col("uid").isNotNull() & F.col("page_offset").isNotNull())
-    gathered = (keyed.select("uid", "page_offset", F.struct(*fields).alias("a"))
-                .groupBy("uid", "page_offset").agg(F.collect_set("a").alias("_atts")))
-
-    def parsed(a):
-        items = F.when(a["http_status"] == 200, parse_items(a["body"]))
-        return F.struct(a["attempt"].alias("attempt"), a["fetched_at"].alias("fetched_at"),
-                        a["fetch_id"].alias("fetch_id"), items.alias("items"),
-                        a["body"].alias("body"))
-
-    good = F.filter(F.transform("_atts", parsed), lambda x: x["items"].isNotNull())
-    best = F.array_max(F.transform(good, lambda x: F.struct(x["attempt"], x["fetched_at"],
-                                                            x["fetch_id"])))
-    chosen = F.try_element_at(F.filter(good, lambda x: x["fetch_id"] == best["fetch_id"]),
-                              F.lit(1))
-    cols = [F.col("uid"), F.col("page_offset"), (F.size(good) > 0).alias("good"),
-            chosen["fetch_id"].alias("fetch_id"), chosen["items"].alias("items"),
-            F.size(chosen["items"]).alias("records")]
-    if with_body:
-        cols.append(chosen["body"].alias("body"))
+    keyed = fetches
+    for key in keys:
+        keyed = keyed.filter(F.col(key).isNotNull())
+    gathered = (keyed.select(*keys, F.struct(*fields).alias("a"))
+                .groupBy(*keys).agg(F.collect_set("a").alias("_atts")))
+    tried = gathered.select(*keys, F.explode("_atts").alias("a")).select(*keys, "a.*")
+    parsed = parse_items(tried, body=F.when(F.col("http_status") == 200, F.col("body")))
+
+    order = F.struct("attempt", "fetched_at", "fetch_id")
+    kept = ["fetch_id", "items", *(["body"] if with_body else [])]
+    aggs = [F.max_by(F.struct(*kept), F.when(F.col("items").isNotNull(), order)).alias("_best")]
     if detail:
-        last = F.array_max(F.transform("_atts", lambda a: F.struct(
-            a["attempt"], a["fetched_at"], a["fetch_id"], a["http_status"].alias("status"))))
-        cols += [F.size(F.array_distinct(F.transform("_atts", lambda a: a["fetch_id"])))
-                 .cast("long").alias("attempts"),
-                 F.array_max(F.transform("_atts", lambda a: a["page_limit"])).alias("page_limit"),
-                 last["status"].alias("last_status")]
-    out = gathered.select(*cols)
-    return out.withColumn("records", F.when(F.col("good"), F.col("records")).cast("int"))
+        aggs += [F.size(F.collect_set("fetch_id")).cast("long").alias("attempts"),
+                 F.max("page_limit").alias("page_limit"),
+                 F.max_by("http_status", order).alias("last_status")]
+    best = F.col("_best")
+    return parsed.groupBy(*keys).agg(*aggs).select(
+        *keys, best.isNotNull().alias("good"), *[best[c].alias(c) for c in kept],
+        F.when(best.isNotNull(), F.size(best["items"])).cast("int").alias("records"),
+        *(["attempts", "page_limit", "last_status"] if detail else []))
 
 
 def dataset_fetch_status(pages: DataFrame) -> DataFrame:

@@ -156,8 +156,7 @@ def land(fetched: DataFrame, landed_path: str) -> None:
     each attempt's ``good`` flag and record count, so planning the next requests
     reads small columns instead of parsing every landed body again."""
     from catqual.functions.json_values import parse_items
-    items = F.when(F.col("http_status") == 200, parse_items(F.col("body")))
-    (fetched.withColumn("_items", items)
+    (parse_items(fetched, "_items", F.when(F.col("http_status") == 200, F.col("body")))
      .select(*PAGE_FETCHES_SCHEMA.fieldNames(),
              F.coalesce(F.col("_items").isNotNull(), F.lit(False)).alias("good"),
              F.size("_items").cast("int").alias("records"))

@@ -119,6 +119,7 @@ def new_and_dropped(history: DataFrame) -> DataFrame:
     dates = pairs.select("run_date").distinct()
     steps = (dates.withColumn("prev", F.lag("run_date").over(Window.orderBy("run_date")))
              .filter(F.col("prev").isNotNull()))
+    steps = F.broadcast(steps)  # one row per run date
     on_d = pairs.join(steps, "run_date")
     new = (on_d.join(pairs.select("uid", F.col("run_date").alias("prev")), ["uid", "prev"],
                      "left_anti")

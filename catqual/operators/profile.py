@@ -11,9 +11,10 @@ so the page bodies are parsed and shuffled exactly once per query:
    (no record) per page that failed or is empty, carrying ``bad``.
 2. ``record_groups``: aggregate on ``(uid, row key, null key)``. The row key is
    the exact content of a record (key order ignored); each record also emits
-   one row per key holding JSON null. The shuffle is keyed on content, so one
-   large dataset spreads over every task, and a dataset made of one repeated
-   row combines map-side to one row per task.
+   one row, without content, per key holding JSON null. The shuffle is keyed on
+   content, so one large dataset spreads over every task, and a dataset made of one
+   repeated row combines map-side to one row per task. Where equal records need not
+   be found, ``key_groups`` counts records by their keys and shuffles no values.
 3. ``key_stats``: each group row contributes to its dataset's columns and to a
    dataset-level row (column NULL) holding n, r and filled cells; aggregated
    on ``(uid, column)``, one row per dataset column.
@@ -117,22 +118,22 @@ def record_groups(stream: DataFrame, fingerprint: bool = False) -> DataFrame:
     vrec = F.col("vrec")
     content = F.when(vrec.isNotNull(), row_key(vrec))
     per_record = stream.select(
-        "uid", "bad", "row_pos", content.alias("_content"),
+        "uid", "bad", "row_pos", vrec.isNotNull().alias("_record"), content.alias("row_key"),
         F.coalesce(null_keys(vrec), _empty_keys()).alias("_nulls"))
+    content_keys = ["row_key"]
     if fingerprint:
         # the key names travel with the digest (they cannot be read back from it)
-        per_record = per_record.select(
-            "uid", "bad", "row_pos",
-            F.unhex(F.sha2(F.to_json(F.col("_content")), 256)).alias("row_key"),
-            F.col("_content.key").alias("keys"), "_nulls")
-        group_keys = ["uid", "row_key", "keys", "nk"]
-    else:
-        per_record = per_record.withColumnRenamed("_content", "row_key")
-        group_keys = ["uid", "row_key", "nk"]
-    keyed = per_record.select(*group_keys[:-1], "bad", "row_pos",
-                              F.explode(F.concat(F.array(_no_key()), F.col("_nulls"))).alias("nk"))
-    groups = (keyed.groupBy(*group_keys)
-              .agg(F.count("row_key").alias("copies"),
+        per_record = per_record.withColumns({
+            "keys": F.col("row_key.key"),
+            "row_key": F.unhex(F.sha2(F.to_json(F.col("row_key")), 256))})
+        content_keys.append("keys")
+    # Only the row that counts the record itself carries its content.
+    nk = F.col("nk")
+    keyed = (per_record
+             .withColumn("nk", F.explode(F.concat(F.array(_no_key()), F.col("_nulls"))))
+             .withColumns({c: F.when(nk.isNull(), F.col(c)) for c in content_keys}))
+    groups = (keyed.groupBy("uid", *content_keys, "nk")
+              .agg(F.count_if("_record").alias("copies"),
                    F.min("row_pos").alias("first_row_pos"),
                    F.bool_or("bad").alias("bad")))
     if not fingerprint:
@@ -140,6 +141,23 @@ def record_groups(stream: DataFrame, fingerprint: bool = False) -> DataFrame:
     return groups
 
 
+def key_groups(stream: DataFrame) -> DataFrame:
+    """Records counted by the keys they hold, in the columns of ``record_groups``
+    (row_key is the list of keys with a value). Values are never shuffled, and a
+    dataset whose records share one set of keys leaves each task as a single row.
+    Equal records cannot be told from records that share their keys."""
+    vrec = F.col("vrec")
+    record = vrec.isNotNull()
+    filled = F.map_keys(F.map_filter(vrec, lambda k, v: v.isNotNull() & ~F.is_variant_null(v)))
+    sets = (stream.select("uid", "bad", record.alias("_record"),
+                          F.array_sort(filled).alias("keys"),
+                          F.coalesce(F.array_sort(null_keys(vrec)), _empty_keys()).alias("_nulls"))
+            .groupBy("uid", "keys", "_nulls")
+            .agg(F.count_if("_record").alias("copies"), F.bool_or("bad").alias("bad")))
+    return (sets.withColumn("nk", F.explode(F.concat(F.array(_no_key()), F.col("_nulls"))))
+            .select("uid", F.col("keys").alias("row_key"), "keys", "nk", "copies", "bad"))
+
+
 def duplicate_groups(groups: DataFrame) -> DataFrame:
     """Groups of two or more equal records: (uid, first_row_pos, copies)."""
     return (groups.filter(F.col("nk").isNull() & (F.col("copies") > 1))
@@ -187,13 +205,15 @@ def key_stats(groups: DataFrame, key_sets: bool = False) -> DataFrame:
     return _contributions(groups, key_sets).groupBy("uid", "column").agg(*aggs)
 
 
-def dataset_stats(stream: DataFrame, key_sets: bool = False,
-                  fingerprint: bool = False) -> DataFrame:
+def dataset_stats(stream: DataFrame, key_sets: bool = False, fingerprint: bool = False,
+                  duplicates: bool = True) -> DataFrame:
     """Per uid of the stream: failed, n, c (distinct keys), z (missing cells), r
     (records in duplicate groups); with ``key_sets`` also key_sets and
     common_columns (keys non-null in every record). ``fingerprint`` groups
-    records by a digest of their content (see ``record_groups``)."""
-    ks = key_stats(record_groups(stream, fingerprint), key_sets)
+    records by a digest of their content (see ``record_groups``). Without
+    ``duplicates`` there is no r, and no record content is shuffled."""
+    groups = record_groups(stream, fingerprint) if duplicates else key_groups(stream)
+    ks = key_stats(groups, key_sets)
     is_ds = F.col("column").isNull()
     aggs = [F.max(F.when(is_ds, F.col("n"))).alias("n"),
             F.max(F.when(is_ds, F.col("r"))).alias("r"),
@@ -211,7 +231,7 @@ def dataset_stats(stream: DataFrame, key_sets: bool = False,
         F.col("c").cast("long").alias("c"),
         (F.coalesce("n", F.lit(0)) * F.col("c") - F.coalesce("filled", F.lit(0)))
         .cast("long").alias("z"),
-        F.coalesce("r", F.lit(0)).cast("long").alias("r"),
+        *([F.coalesce("r", F.lit(0)).cast("long").alias("r")] if duplicates else []),
         *([F.col("key_sets").cast("long"), F.col("common_columns").cast("long")]
           if key_sets else []))
     return out
@@ -220,7 +240,7 @@ def dataset_stats(stream: DataFrame, key_sets: bool = False,
 def column_profile(stream: DataFrame) -> DataFrame:
     """Per (uid, column): present, non_null, null_valued and rows (records of
     the uid)."""
-    ks = key_stats(record_groups(stream))
+    ks = key_stats(key_groups(stream))
     rows = F.max(F.when(F.col("column").isNull(), F.col("n"))).over(Window.partitionBy("uid"))
     return (ks.withColumn("rows", F.coalesce(rows, F.lit(0)).cast("long"))
             .filter(F.col("column").isNotNull())
@@ -231,7 +251,7 @@ def column_profile(stream: DataFrame) -> DataFrame:
 def schema_drift(stream: DataFrame) -> DataFrame:
     """Per uid with records: rows, columns (keys seen), key_sets (distinct
     non-null key sets) and common_columns (keys non-null in every record)."""
-    stats = dataset_stats(stream, key_sets=True).filter(F.col("n") > 0)
+    stats = dataset_stats(stream, key_sets=True, duplicates=False).filter(F.col("n") > 0)
     return stats.select("uid", F.col("n").alias("rows"), F.col("c").alias("columns"),
                         "key_sets", "common_columns")
 

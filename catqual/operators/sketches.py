@@ -75,50 +75,3 @@ def top_values(stream: DataFrame, share: float = 0.05, slack: float = 0.005,
     return (items.filter(F.col("t.count") >= F.lit(share - slack) * F.col("m"))
             .select("uid", "column", F.col("t.item").alias("value"),
                     F.col("t.count").cast("long").alias("count_estimate")))
-
-
-def sampled_null_share(stream: DataFrame, exact_up_to: int = 100_000, fraction: float = 0.2,
-                       seed: int = 17) -> DataFrame:
-    """Per uid: n, c (keys over all records) and null_share, exact for datasets
-    of at most ``exact_up_to`` records and estimated from a uniform Bernoulli
-    sample of ``fraction`` of the records above that (chosen by a hash of the
-    record's identity, so the sample is reproducible).
-
-    One pass: each record adds to the exact and to the sampled sums; the final
-    choice per dataset needs no second scan and no join back to the records.
-    """
-    vrec = F.col("vrec")
-    record = text_record(vrec)
-    # A hash of the record's identity, not rand(): a recomputed task after an
-    # executor loss picks the same records.
-    picked = (F.pmod(F.xxhash64("uid", "row_pos", F.lit(seed)), F.lit(1_000_000))
-              < int(fraction * 1_000_000))
-    # Per-record values in their own projection, so the explode below copies
-    # them instead of evaluating them once per key.
-    counted = stream.select(
-        "uid", "bad",
-        F.when(vrec.isNotNull(), 1).otherwise(0).alias("one"),
-        F.coalesce(F.size(F.map_filter(record, lambda k, v: v.isNotNull())), F.lit(0))
-        .alias("filled"),
-        F.when(vrec.isNotNull() & picked, 1).otherwise(0).alias("s_one"),
-        F.coalesce(F.map_keys(vrec), F.array().cast("array<string>")).alias("_keys"))
-    per_record = counted.select(
-        "uid", "bad", "one", "filled", "s_one",
-        F.explode(F.concat(F.array(F.lit(None).cast("string")), F.col("_keys"))).alias("key"))
-    primary = F.col("key").isNull()
-    per_uid = per_record.groupBy("uid").agg(
-        F.sum(F.when(primary, F.col("one"))).cast("long").alias("n"),
-        F.sum(F.when(primary, F.col("one") * F.col("filled"))).cast("long").alias("filled"),
-        F.sum(F.when(primary, F.col("s_one"))).cast("long").alias("s_n"),
-        F.sum(F.when(primary, F.col("s_one") * F.col("filled"))).cast("long").alias("s_filled"),
-        F.count_distinct("key").cast("long").alias("c"),
-        F.coalesce(F.bool_or(F.when(primary, F.col("bad"))), F.lit(False)).alias("failed"))
-    exact = F.col("n") <= exact_up_to
-    rows = F.when(exact, F.col("n")).otherwise(F.col("s_n"))
-    filled = F.when(exact, F.col("filled")).otherwise(F.col("s_filled"))
-    cells_total = rows * F.col("c")
-    share = F.when(cells_total > 0,
-                   (cells_total - filled).cast("double") / cells_total).otherwise(F.lit(0.0))
-    return per_uid.select("uid", "failed", "n", "c", share.alias("null_share"),
-                          exact.alias("exact"), rows.alias("sample_rows"),
-                          (cells_total - filled).alias("sample_missing"))

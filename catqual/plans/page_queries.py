@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catqual.operators import catalog as cat_ops
+from catqual.operators import cells as cell_ops
 from catqual.operators import pages as page_ops
 from catqual.operators import profile as prof_ops
 from catqual.policy import MSG_FETCH_FAILED, PAGE_SIZE
@@ -87,6 +88,16 @@ def column_value_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof_ops.value_kinds(_stream(spark, tables_dir))
 
 
+def nonconforming_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells that break the number or date format of their column, for owners to correct."""
+    return cell_ops.nonconforming(cell_ops.cells(json_records(spark, tables_dir)))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values that a column writes in several ways, and the spelling to settle on."""
+    return cell_ops.spelling_variants(cell_ops.cells(json_records(spark, tables_dir)))
+
+
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Datasets whose records do not share one set of columns."""
     return prof_ops.schema_drift(_stream(spark, tables_dir))
@@ -134,7 +145,7 @@ def orphan_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eligible datasets with no landed page at all."""
-    fetched = Tables(spark, tables_dir).fetches().select("uid")
+    fetched = Tables(spark, tables_dir).fetches().select("uid").distinct()
     return (_eligible(spark, tables_dir).join(fetched, "uid", "left_anti")
             .select("uid", "declared_rows"))
 

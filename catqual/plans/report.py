@@ -26,12 +26,29 @@ from catqual.policy import MSG_FETCH_FAILED, MSG_NOT_FETCHED, MSG_PROCESSED, Pol
 from catqual.sources.tables import REPORT_COLUMNS
 
 
-def dataset_measures(pages: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Per fetched uid: failed, n, c, z, r under ``policy`` (sample cap, row key)."""
+# Dataset ids broadcast at most to filter landed pages; a million take some 50 MB.
+MAX_BROADCAST_IDS = 1_000_000
+
+
+def attempts_of(fetches: DataFrame, uids: DataFrame) -> DataFrame:
+    """Landed attempts of these datasets (one row per uid), so that pages of others are
+    never shuffled or parsed. Beyond ``MAX_BROADCAST_IDS`` the filter would itself move
+    every page body, so all attempts are returned; callers join the measures with their
+    datasets, which drops the rest."""
+    ids = uids.select("uid")
+    if ids.count() > MAX_BROADCAST_IDS:
+        return fetches
+    return fetches.join(F.broadcast(ids), "uid", "left_semi")
+
+
+def dataset_measures(pages: DataFrame, policy: Policy = Policy(),
+                     duplicates: bool = True) -> DataFrame:
+    """Per fetched uid: failed, n, c, z, r under ``policy`` (sample cap, row key).
+    Without ``duplicates`` r may be left out, which spares shuffling the records."""
     stream = prof_ops.record_stream(pages, policy.sample_rows)
     if policy.underscore_key:
         return prof_ops.sample_stats(stream)
-    return prof_ops.dataset_stats(stream, fingerprint=policy.fingerprint)
+    return prof_ops.dataset_stats(stream, fingerprint=policy.fingerprint, duplicates=duplicates)
 
 
 def score_columns(policy: Policy, overrides: dict[str, Column] | None = None) -> dict[str, Column]:
@@ -57,15 +74,11 @@ def score_columns(policy: Policy, overrides: dict[str, Column] | None = None) ->
 def dataset_table(catalog: DataFrame, fetches: DataFrame, policy: Policy = Policy(),
                   uids: DataFrame | None = None) -> DataFrame:
     """One row per eligible uid (or per uid of ``uids``): catalog fields and the
-    measures of its pages; ``failed`` is NULL when the uid was never fetched.
-
-    ``uids`` is meant for a bounded set such as one batch of positions: it is
-    broadcast to filter the landed pages before they are parsed."""
+    measures of its pages; ``failed`` is NULL when the uid was never fetched."""
     eligible = cat_ops.eligible(cat_ops.typed_current(catalog), policy)
     if uids is not None:
         eligible = eligible.join(uids.select("uid"), "uid", "left_semi")
-        fetches = fetches.join(F.broadcast(uids.select("uid")), "uid", "left_semi")
-    measures = dataset_measures(page_ops.page_results(fetches), policy)
+    measures = dataset_measures(page_ops.page_results(attempts_of(fetches, eligible)), policy)
     return eligible.join(measures, "uid", "left")
 
 

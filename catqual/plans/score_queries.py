@@ -19,17 +19,19 @@ COMPAT_SKIP = 1
 COMPAT_TAKE = 49
 
 
-def _scored_base(spark: SparkSession, tables_dir: str, policy: Policy) -> DataFrame:
+def _scored_base(spark: SparkSession, tables_dir: str, policy: Policy,
+                 duplicates: bool = True) -> DataFrame:
     """Eligible, fetched, not failed datasets with their measures under ``policy``."""
     tables = Tables(spark, tables_dir)
     eligible = cat_ops.eligible(cat_ops.typed_current(tables.catalog()), policy)
-    measures = report.dataset_measures(page_ops.page_results(tables.fetches()), policy)
+    pages = page_ops.page_results(report.attempts_of(tables.fetches(), eligible))
+    measures = report.dataset_measures(pages, policy, duplicates)
     return eligible.join(measures.filter(~F.col("failed")), "uid")
 
 
 def completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing cells over all records read, scored 0-10."""
-    base = _scored_base(spark, tables_dir, Policy())
+    base = _scored_base(spark, tables_dir, Policy(), duplicates=False)
     score = scores.completeness(F.col("declared_rows"), F.col("n"), F.col("c"), F.col("z"))
     return base.select("uid", "declared_rows", "n", "c", "z", score.alias("completeness"))
 

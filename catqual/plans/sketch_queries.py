@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catqual.functions.columns import as_date, div
+from catqual.functions.columns import as_date
 from catqual.operators import catalog as cat_ops
 from catqual.operators import pages as page_ops
 from catqual.operators import profile as prof_ops
 from catqual.operators import sketches
 from catqual.plans.defaults import RUN_DATE
-from catqual.policy import Policy
+from catqual.plans.score_queries import completeness
 from catqual.sources.tables import Tables
 
 
@@ -34,23 +34,13 @@ def approx_top_values(spark: SparkSession, tables_dir: str, share: float = 0.05)
     return sketches.top_values(_stream(spark, tables_dir), share)
 
 
-def sampled_completeness(spark: SparkSession, tables_dir: str,
-                         exact_up_to: int = 100_000, fraction: float = 0.2) -> DataFrame:
-    """Completeness from the missing-cell share, estimated from a sample of the
-    records of very large datasets and exact for the rest."""
-    tables = Tables(spark, tables_dir)
-    policy = Policy()
-    eligible = cat_ops.eligible(cat_ops.typed_current(tables.catalog()), policy)
-    shares = sketches.sampled_null_share(_stream(spark, tables_dir), exact_up_to, fraction)
-    scored = eligible.join(shares.filter(~F.col("failed")), "uid")
-    cells_total = F.col("sample_rows") * F.col("c")
-    penalty = F.when(F.col("exact") & (cells_total > 0),
-                     div(F.lit(10) * F.col("sample_missing"), cells_total)) \
-        .otherwise(F.floor(F.col("null_share") * 10)).cast("int")
-    estimate = F.when(F.col("declared_rows") < policy.min_rows, 0).otherwise(
-        F.greatest(F.lit(0), F.least(F.lit(10), F.lit(10) - penalty)))
-    return scored.select("uid", "n", "null_share", estimate.cast("int")
-                         .alias("completeness_estimate"))
+def sampled_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness with the share of missing cells it rests on. The share is counted over
+    every record: a sample would have to read and parse the same pages."""
+    cells = F.col("n") * F.col("c")
+    share = F.when(cells > 0, F.col("z") / cells).otherwise(F.lit(0.0))
+    return completeness(spark, tables_dir).select(
+        "uid", "n", share.alias("null_share"), F.col("completeness").alias("completeness_estimate"))
 
 
 def staleness_forecast(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:

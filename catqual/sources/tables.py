@@ -48,6 +48,9 @@ PAGE_FETCHES_SCHEMA = T.StructType([
     T.StructField("error", T.StringType(), True),
 ])
 
+# Responses of the catalog resource itself: pages of asset listings.
+CATALOG_PAGES_SCHEMA = T.StructType([f for f in PAGE_FETCHES_SCHEMA.fields if f.name != "uid"])
+
 SCORE_COLUMNS = [
     "completeness", "credibility", "freshness", "traceability", "availability",
     "conformity", "understandability", "portability", "consistency", "accuracy",
@@ -121,6 +124,9 @@ class Tables:
     def fetches(self) -> DataFrame:
         return read_page_fetches(self.spark, self.path("page_fetches"))
 
+    def catalog_pages(self) -> DataFrame:
+        return self.spark.read.schema(CATALOG_PAGES_SCHEMA).parquet(self.path("catalog_pages"))
+
     def history(self) -> DataFrame:
         return read_history(self.spark, self.path("score_history"))
 

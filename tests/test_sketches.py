@@ -6,11 +6,7 @@ import pytest
 
 import brute_force as bf
 from conftest import data_dir
-from catqual.operators import pages as page_ops
-from catqual.operators import profile as prof_ops
-from catqual.operators import sketches
 from catqual.plans import sketch_queries
-from catqual.sources.tables import Tables
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -79,11 +75,10 @@ def test_top_values_guarantees(spark, folder):
                 assert abs(est - counter[value]) <= 0.01 * m
 
 
-def test_sampled_path_with_full_fraction_is_exact(spark):
-    path = data_dir("sf0.01")
+def test_null_share_counts_every_record(spark):
+    path = data_dir("sf0.1")
     recs = bf.records(bf.page_results(bf.rows(f"{path}/page_fetches.parquet")))
-    rows = sketch_queries.sampled_completeness(spark, path, exact_up_to=0,
-                                               fraction=1.0).collect()
+    rows = sketch_queries.sampled_completeness(spark, path).collect()
     assert rows
     for r in rows:
         m = bf.measure(recs.get(r.uid, []))
@@ -92,21 +87,8 @@ def test_sampled_path_with_full_fraction_is_exact(spark):
         assert abs(r.null_share - exact) < 1e-12
 
 
-def test_sampled_share_of_a_large_dataset_within_two_points(spark):
-    path = data_dir("sf0.1")
-    recs = bf.records(bf.page_results(bf.rows(f"{path}/page_fetches.parquet")))
-    stream = prof_ops.record_stream(page_ops.page_results(Tables(spark, path).fetches()))
-    rows = sketches.sampled_null_share(stream, exact_up_to=1000, fraction=0.2).collect()
-    large = [r for r in rows if r.n >= 10_000]
-    assert large
-    for r in large:
-        m = bf.measure(recs[r.uid])
-        exact = m["z"] / (m["n"] * m["c"])
-        assert abs(r.null_share - exact) <= 0.02
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_sampled_completeness_exact_for_small_datasets(spark, folder):
+def test_completeness_estimate_is_the_completeness(spark, folder):
     from catqual.plans import score_queries
     path = data_dir(folder)
     exact = {r.uid: r.completeness for r in score_queries.completeness(spark, path).collect()}

@@ -7,7 +7,6 @@ vectors meet in at least one of several tables with high probability.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from catqual.llm.components import connected_components
 from catqual.llm.frames import read_table, stored
 
 _LINKED = "id long, links long, root long"
+_GROUP = ["bucket", "p", "q"]
 
 
 def _sides(vectors: np.ndarray, tables: int, planes: int) -> np.ndarray:
@@ -64,13 +64,16 @@ def near_vectors(rows: DataFrame, threshold: float = 0.93, tables: int = 20, pla
     key = ["within", "dim", "table", "side"]
     places = unique.select("first", "within", F.size("vector").alias("dim"), F.posexplode("sides").alias("table", "side"))
     full = places.groupBy(key).count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / block))
+    # Stored, as a bucket's number must stay the same if a task runs again.
+    full = stored(full.withColumn("bucket", F.monotonically_increasing_id()), "buckets")
     # A row meets the other rows of its own block and those of every other block.
     mine = F.pmod(F.xxhash64("first"), "blocks")
     pairs = places.join(full, key).withColumn("mine", mine) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
-        .select("first", *key, F.least("mine", "other").alias("p"), F.greatest("mine", "other").alias("q"), "mine")
-    groups = pairs.join(unique.select("first", "vector", "sides", "copies"), "first").groupBy(*key, "p", "q")
-    linked = stored(groups.applyInPandas(_compare(threshold), _LINKED), "linked")
+        .select("first", "bucket", "table", F.least("mine", "other").alias("p"), F.greatest("mine", "other").alias("q"), "mine")
+    groups = pairs.join(unique.select("first", "vector", "sides", "copies"), "first") \
+        .repartition(*_GROUP).sortWithinPartitions(*_GROUP)
+    linked = stored(groups.mapInArrow(_compare(threshold), _LINKED), "linked")
 
     roots = connected_components(linked, "id", "root")
     direct = linked.groupBy("id").agg(F.sum("links").alias("links"))
@@ -85,27 +88,58 @@ def near_vectors(rows: DataFrame, threshold: float = 0.93, tables: int = 20, pla
 
 
 def _compare(threshold: float):
-    """Within a group, count each vector's links, and name the smallest id that links of the
-    group connect it with."""
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        table, ids = int(rows["table"].iloc[0]), rows["first"].to_numpy()
-        x = np.stack(rows["vector"].to_list()).astype(float)
+    """Within each group, count each vector's links, and name the smallest id that links of the
+    group connect it with. Groups arrive in order, thousands of small ones in a batch."""
+    def compare(batches):
+        held = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*held, batch])
+            at = _starts(rows)
+            # The last group may go on in the next batch.
+            held = rows.slice(at[-2]).to_batches()
+            yield _linked(rows, at[:-1], threshold)
+        if held:
+            rows = pa.Table.from_batches(held)
+            yield _linked(rows, _starts(rows), threshold)
+    return compare
+
+
+def _starts(rows: pa.Table) -> np.ndarray:
+    """Where each group begins, and the end of the last."""
+    keys = np.column_stack([rows[c].to_numpy() for c in _GROUP])
+    return np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(1), [True])))
+
+
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The items of all lists end to end, and where each list starts."""
+    lengths = np.concatenate([chunk.value_lengths().to_numpy(zero_copy_only=False) for chunk in column.chunks])
+    items = np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in column.chunks])
+    return items, np.concatenate(([0], np.cumsum(lengths)))
+
+
+def _linked(rows: pa.Table, at: np.ndarray, threshold: float) -> pa.RecordBatch:
+    (items, item), (sides, _) = _lists(rows["vector"]), _lists(rows["sides"])
+    sides = sides.reshape(rows.num_rows, -1)
+    ids, table, p, q, mine, copies = (rows[c].to_numpy() for c in ("first", "table", "p", "q", "mine", "copies"))
+    out = [np.empty((3, 0), np.int64)]
+    for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
+        x = items[item[a]:item[b]].reshape(b - a, -1).astype(float)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
         near = x @ x.T >= threshold
-        if rows["p"].iloc[0] != rows["q"].iloc[0]:
-            mine = rows["mine"].to_numpy()
-            near &= mine[:, None] != mine
+        if p[a] != q[a]:
+            near &= mine[a:b, None] != mine[a:b]
         np.fill_diagonal(near, False)
-        sides = np.stack(rows["sides"].to_list())
-        for earlier in range(table):
-            near &= sides[:, None, earlier] != sides[:, earlier]
-        root, before = ids, None
+        if not near.any():
+            continue
+        for earlier in range(table[a]):
+            near &= sides[a:b, None, earlier] != sides[a:b, earlier]
+        root, before = ids[a:b], None
         while not np.array_equal(root, before):
             before = root
             root = np.minimum(root, np.where(near, root, np.iinfo(np.int64).max).min(1))
         some = near.any(1)
-        return pd.DataFrame({"id": ids[some], "links": (near @ rows["copies"].to_numpy())[some], "root": root[some]})
-    return compare
+        out.append(np.stack((ids[a:b][some], (near @ copies[a:b])[some], root[some])))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out, 1)], ["id", "links", "root"])
 
 
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:

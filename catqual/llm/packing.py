@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 
 import numpy as np
@@ -25,6 +26,9 @@ from catqual.llm.frames import portions, read_table, stored
 # How the byte-level vocabulary splits text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 0
+# A long run of what \s means in WORDS: leaving one for its look-ahead has a limit.
+_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_GAP = re.compile(f"(?<!{_SPACE}){_SPACE}{{100000,}}")
 
 
 def _patterns(counts: np.ndarray) -> np.ndarray:
@@ -126,6 +130,22 @@ def plan(counts: np.ndarray) -> tuple[np.ndarray, int]:
     return np.array(rows, np.int64).reshape(-1, 5), sequences
 
 
+def _encoder(table: dict[bytes, int]):
+    """A function from a text to its ids."""
+    words, whole = (tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+                    for pattern in (WORDS, "(?s:.+)"))
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for gap in _LONG_GAP.finditer(text):
+            # White space is one word up to its last character, which stands before the next word.
+            end = gap.end() - (gap.end() < len(text))
+            ids += words.encode_ordinary(text[at:gap.start()]) + whole.encode_ordinary(text[gap.start():end])
+            at = end
+        return ids + words.encode_ordinary(text[at:])
+    return encode
+
+
 def pieces(docs: DataFrame, ranks_file: str, size: int = 2048, with_ids: bool = False,
            doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenize whole texts, end each with id 0 and cut what is longer than ``size``.
@@ -141,11 +161,11 @@ def pieces(docs: DataFrame, ranks_file: str, size: int = 2048, with_ids: bool =
 
     def cut(batches):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.value.splitlines())}
-        encoder = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=table, special_tokens={})
+        encode = _encoder(table)
         for batch in portions(batches, "text"):
             rows, row_of = [], []
             for row, content in enumerate(batch.column("text").to_pylist()):
-                ids = np.array(encoder.encode_ordinary(content or "") + [END], "<u4")
+                ids = np.array(encode(content or "") + [END], "<u4")
                 first = len(ids) % size or size
                 bounds = [0, *range(first, len(ids) + 1, size)] if len(ids) > size else [0, len(ids)]
                 for piece, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):

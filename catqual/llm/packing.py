@@ -26,6 +26,8 @@ from catqual.llm.frames import portions, read_table, stored
 # How the byte-level vocabulary splits text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 0
+# The vocabulary's one added token, which stands for itself wherever a text holds it.
+ADDED, ADDED_ID = "<|endoftext|>", 50256
 # A long run of what \s means in WORDS: leaving one for its look-ahead has a limit.
 _SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _LONG_GAP = re.compile(f"(?<!{_SPACE}){_SPACE}{{100000,}}")
@@ -135,7 +137,7 @@ def _encoder(table: dict[bytes, int]):
     words, whole = (tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=table, special_tokens={})
                     for pattern in (WORDS, "(?s:.+)"))
 
-    def encode(text: str) -> list[int]:
+    def plain(text: str) -> list[int]:
         ids, at = [], 0
         for gap in _LONG_GAP.finditer(text):
             # White space is one word up to its last character, which stands before the next word.
@@ -143,6 +145,13 @@ def _encoder(table: dict[bytes, int]):
             ids += words.encode_ordinary(text[at:gap.start()]) + whole.encode_ordinary(text[gap.start():end])
             at = end
         return ids + words.encode_ordinary(text[at:])
+
+    def encode(text: str) -> list[int]:
+        first, *others = text.split(ADDED)
+        ids = plain(first)
+        for part in others:
+            ids += [ADDED_ID, *plain(part)]
+        return ids
     return encode
 
 
@@ -152,8 +161,8 @@ def pieces(docs: DataFrame, ranks_file: str, size: int = 2048, with_ids: bool =
 
     Returns one row per piece: id, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32``
     and, if asked for, the ``ids``. All pieces of a cut document but the first have ``size``
-    ids. A null or empty text is one piece that holds only the end. Special tokens written
-    out in a text are ordinary text. ``ranks_file`` lists the vocabulary's byte strings in
+    ids. A null or empty text is one piece that holds only the end. ``<|endoftext|>`` written
+    out in a text is its one id 50256. ``ranks_file`` lists the vocabulary's byte strings in
     base64 with their ids; the driver reads it and sends it to the tasks.
     """
     with open(ranks_file, "rb") as file:

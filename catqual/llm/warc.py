@@ -69,22 +69,18 @@ def read_archives(spark: SparkSession, path: str, payload: dict[str, Column] | N
     """
     payload = payload or {"payload": F.col("payload")}
     plain = [f for f in _FIELDS if f != "payload"]
-    found = _chunks(spark, path)
-    place = stored(found.select("file", "block", "at", "size", "span"), "places")
-    before = W.partitionBy("file").orderBy("block").rowsBetween(W.unboundedPreceding, -1)
-    blocks = place.groupBy("file", "block").agg(F.sum("size").alias("size")) \
-        .select("file", "block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    place = stored(place.join(blocks, ["file", "block"]).withColumn("start", F.col("base") + F.col("at")), "starts")
+    made = [*plain, *(c.alias(n) for n, c in payload.items())]
+    # Stored, because where blocks begin can change from one read of the files to the next.
+    found = stored(_chunks(spark, path).select("file", "block", "at", "size", "span", F.struct(*made).alias("made")), "chunks")
+    place = stored(_placed(found.select("file", "block", "at", "size", "span")), "starts")
     links = place.where("span IS NOT NULL").select("file", "block", "start", (F.col("start") + F.col("span")).alias("next"))
     records = stored(_reachable(links).join(place, ["file", "start"]), "records")
 
     whole = records.where("span <= size").select("file", "start", "block", "at")
-    made = [*plain, *(c.alias(n) for n, c in payload.items())]
-    out = found.select("file", "block", "at", *made).join(whole, ["file", "block", "at"])
-    columns = ["file", "start", *plain, *payload]
+    out = found.select("file", "block", "at", "made").join(whole, ["file", "block", "at"]).select("file", "start", "made.*")
     cut = records.where("span > size")
     if cut.isEmpty():
-        return out.select(columns)
+        return out
 
     # Records with the magic inside: every chunk belongs to the last record that began.
     begun = F.last("begin", ignorenulls=True).over(W.partitionBy("file").orderBy("start"))
@@ -92,10 +88,21 @@ def read_archives(spark: SparkSession, path: str, payload: dict[str, Column] | N
         .join(records.select("file", "start", F.col("start").alias("begin")), ["file", "start"], "left") \
         .withColumn("begin", begun)
     parts = owner.join(cut.select("file", F.col("start").alias("begin")), ["file", "begin"], "left_semi") \
-        .select("file", "block", "at", "start", "begin")
-    joined = _chunks(spark, path, raw=True).join(parts, ["file", "block", "at"]).groupBy("file", "begin") \
+        .select("file", "start", "begin")
+    again = stored(_chunks(spark, path, raw=True).join(cut.select("file").distinct(), "file", "left_semi"), "contents")
+    starts = _placed(again.select("file", "block", "at", "size")).select("file", "block", "at", "start")
+    parts = starts.join(parts, ["file", "start"])
+    joined = again.select("file", "block", "at", "raw").join(parts, ["file", "block", "at"]).groupBy("file", "begin") \
         .applyInArrow(_assemble, f"file string, start long, {_RECORD}")
-    return out.select(columns).union(joined.select("file", "start", *made))
+    return out.union(joined.select("file", "start", *made))
+
+
+def _placed(chunks: DataFrame) -> DataFrame:
+    """Add each chunk's ``start`` in its file. The chunks must come from one read of it."""
+    before = W.partitionBy("file").orderBy("block").rowsBetween(W.unboundedPreceding, -1)
+    blocks = chunks.groupBy("file", "block").agg(F.sum("size").alias("size")) \
+        .select("file", "block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
+    return chunks.join(blocks, ["file", "block"]).withColumn("start", F.col("base") + F.col("at"))
 
 
 def _chunks(spark: SparkSession, path: str, raw: bool = False) -> DataFrame:

@@ -58,6 +58,30 @@ def test_payloads_with_records_inside(spark, tmp_path, small_blocks):
     assert [(r.record_id, r.refers_to) for r in got if r.type == "revisit"] == [("<urn:page:55>", "<urn:page:54>")]
 
 
+@pytest.mark.parametrize("inner", ["", "WARC/1."])
+def test_blocks_that_change_between_reads(spark, tmp_path, small_blocks, monkeypatch, inner):
+    """No record is lost when files are cut into other blocks at every read and at the end."""
+    pages = [(i, f"http://x/{i}", f"{i} " * (i % 90) + inner) for i in range(200)]
+    path = str(tmp_path / "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path)
+    sizes, chunks = iter(range(700, 5000, 450)), warc._chunks
+
+    def other_blocks():
+        size = str(next(sizes))
+        for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+            spark.conf.set(name, size)
+
+    def read(*args, **options):
+        other_blocks()
+        return chunks(*args, **options)
+
+    monkeypatch.setattr(warc, "_chunks", read)
+    records = warc.read_archives(spark, path)
+    other_blocks()
+    got = {r.record_id: r.payload.decode() for r in records.collect()}
+    assert got == {f"<urn:page:{i}>": html for i, _, html in pages}
+
+
 def test_no_pages(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0

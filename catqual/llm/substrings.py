@@ -7,7 +7,9 @@ they are sorted one bucket after the other.
 A cover sample decides a suffix's bucket: of the 16-byte strings inside its first
 ``length`` bytes, the one with the smallest hash. Equal strings contain the same sample,
 so they meet in the same bucket, and neighbouring suffixes mostly share theirs, so a
-stretch of text travels once for about 18 suffixes. Ties between long equal stretches
+stretch of text travels once for about 18 suffixes. The suffixes around a sample that is
+frequent would be too many for one task, so those are dealt by their whole first
+``length`` bytes. Ties between long equal stretches
 are decided by names (64-bit hashes) of whole strings, never by comparing texts further.
 """
 
@@ -69,20 +71,52 @@ def _stretches(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
-def _send(length: int, bucket: int, buckets: int, parts: int):
+def _samples(data: np.ndarray, length: int) -> np.ndarray:
+    """The sample of the suffix at every position."""
+    return _lowest((_names(data, SAMPLE) >> np.uint64(32)).astype(np.uint32), length - SAMPLE + 1)
+
+
+def _count(length: int):
+    """How often each sample decides about a stretch of text."""
+    def count(batches):
+        for batch in portions(batches, "text", 1 << 20):
+            data, _ = packed(batch.column("text"))
+            if len(data) >= length:
+                sample = _samples(data, length)
+                found, n = np.unique(sample[np.append(True, sample[1:] != sample[:-1])], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["sample", "n"])
+    return count
+
+
+def _frequent(rows: DataFrame, total: int, length: int, part_bytes: int) -> np.ndarray:
+    """The samples whose stretches would fill a quarter of a part or more, in order.
+
+    Some of the texts are enough to tell: which samples are in here changes how evenly the
+    suffixes are dealt, not what is found."""
+    share = max(1 / 64, min(1, (4 << 20) / max(1, total)))
+    least = max(2, part_bytes * share / 4 / (length + 17))
+    some = rows.sample(share, 7) if share < 1 else rows
+    found = some.mapInArrow(_count(length), "sample long, n long").groupBy("sample").agg(F.sum("n").alias("n"))
+    return np.sort(np.array([r.sample for r in found.where(F.col("n") >= least).select("sample").collect()], np.uint32))
+
+
+def _send(length: int, bucket: int, buckets: int, parts: int, frequent: np.ndarray):
     """Deal the suffixes of one bucket, as stretches of text, to the tasks that sort them."""
     def send(batches):
         for batch in portions(batches, "text", 1 << 20):
             data, at = packed(batch.column("text"))
             if len(data) < length:
                 continue
-            sample = _lowest((_names(data, SAMPLE) >> np.uint64(32)).astype(np.uint32), length - SAMPLE + 1)
+            sample = _samples(data, length)
             # A stretch: neighbouring suffixes of one text with the same sample.
             cut = np.zeros(len(sample) + 1, bool)
             cut[1:-1] = sample[1:] != sample[:-1]
             ends = np.maximum(at[1:] - length + 1, at[:-1])
             cut[at[at <= len(sample)]] = cut[ends[ends <= len(sample)]] = cut[0] = cut[-1] = True
             first = np.flatnonzero(cut)
+            # Around a frequent sample every suffix goes its own way.
+            cut[:-1] |= np.repeat(np.isin(sample[first[:-1]], frequent), np.diff(first))
+            first = np.flatnonzero(cut)
             first, last = first[:-1], first[1:]
             doc = np.searchsorted(at, first, "right") - 1
             mine = (last <= ends[doc]) & (sample[first] % buckets == bucket)
@@ -102,6 +136,8 @@ def _send(length: int, bucket: int, buckets: int, parts: int):
             known = ids > least
 
             part = (sample[first] // buckets % parts).astype(np.int64)
+            alone = np.isin(sample[first], frequent)
+            part[alone] = name[first[alone]] % np.uint64(parts)
             part[known] = np.flatnonzero(known) % parts
             order = np.argsort(part, kind="stable")
             part, first, last, known = part[order], first[order], last[order], known[order]
@@ -169,8 +205,9 @@ def repeated_stretches(docs: DataFrame, length: int = 50, buckets: int = 3,
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # A stretch carries about 18 suffixes in length + 17 bytes.
     parts = max(12, int(total * (length + 17) / 18 / buckets / part_bytes))
+    frequent = _frequent(rows, total, length, part_bytes)
     sent = "part long, ids binary, places binary, sizes binary, stretches binary"
-    found = [stored(rows.mapInArrow(_send(length, bucket, buckets, parts), sent)
+    found = [stored(rows.mapInArrow(_send(length, bucket, buckets, parts, frequent), sent)
                     .groupBy("part").applyInArrow(_sort(length), "id long, first int, last int"), "stretches")
              for bucket in range(buckets)]
     return functools.reduce(DataFrame.union, found)

@@ -1,6 +1,8 @@
 """Cut stretches against a dictionary of all strings."""
 
 import hashlib
+import random
+from collections import Counter
 
 import pytest
 
@@ -67,3 +69,28 @@ def test_kept_characters_stay_whole(spark):
     cut = substrings.without_repeats(documents(spark, rows), carried=("lang", "source"), characters=True)
     got = {r.doc_id: (bytes(r.kept).decode(), r.carried.lang) for r in cut.collect()}
     assert got == {1: ("ä" + tail, "en"), 2: ("Ĥ", "en"), 3: ("x" * 9, "en"), 4: ("", "en")}
+
+
+def test_frequent_phrase_is_spread(spark):
+    """A phrase in every text, in other surroundings each time: no part gets most of it, and
+    the same bytes are found as when it stays together."""
+    letters = random.Random(3)
+    noise = lambda: "".join(letters.choices("abcdefghijklmnopqrstuvwxyz ", k=60))
+    rows = [(i, noise() + "the same forty bytes stand in all of these" + noise()) for i in range(2000)]
+    rows += [(i + 2000, text[20:100]) for i, text in rows[:300]]
+    docs = documents(spark, rows).selectExpr("doc_id AS id", "text").repartition(40).cache()
+    total = sum(len(text) for _, text in rows)
+
+    frequent = substrings._frequent(docs, total, 50, 20_000)
+    sizes = Counter()
+    for batch in docs.toArrow().to_batches(50):
+        for bucket in range(3):
+            for sent in substrings._send(50, bucket, 3, 200, frequent)([batch]):
+                for part, stretches in zip(sent["part"].to_pylist(), sent["stretches"].to_pylist()):
+                    sizes[bucket, part] += len(stretches)
+    assert max(sizes.values()) < 0.03 * sum(sizes.values())
+
+    def covered(part_bytes):
+        found = substrings.repeated_stretches(docs, 50, 3, part_bytes).collect()
+        return {(r.id, k) for r in found for k in range(r.first, r.last)}
+    assert covered(20_000) == covered(1 << 30) != set()

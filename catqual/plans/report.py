@@ -78,8 +78,13 @@ def dataset_table(catalog: DataFrame, fetches: DataFrame, policy: Policy = Polic
     eligible = cat_ops.eligible(cat_ops.typed_current(catalog), policy)
     if uids is not None:
         eligible = eligible.join(uids.select("uid"), "uid", "left_semi")
-    measures = dataset_measures(page_ops.page_results(attempts_of(fetches, eligible)), policy)
-    return eligible.join(measures, "uid", "left")
+    return measured_table(eligible, attempts_of(fetches, eligible), policy)
+
+
+def measured_table(datasets: DataFrame, fetches: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """These datasets (typed catalog rows) with the measures of their landed pages."""
+    measures = dataset_measures(page_ops.page_results(fetches), policy)
+    return datasets.join(measures, "uid", "left")
 
 
 def score_frame(table: DataFrame, as_of: Column, policy: Policy = Policy(),

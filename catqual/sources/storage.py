@@ -1,10 +1,14 @@
-"""Sinks: staged table writes, directory swaps and locale CSV.
+"""Sinks: staged table writes, table versions, single published files and locale CSV.
 
-Writes never replace a table in place. New content is written to a staging
-directory next to the target, checked, and then moved into place with two
-renames through the Hadoop FileSystem API (the cluster's storage, not the local
-disk). The previous content is kept beside the target as ``<target>.previous-<id>``
-and can be restored by ``recover``.
+Writes never replace a table in place. New content is staged and checked first, then put in
+place through the Hadoop FileSystem API (the cluster's storage, not the local disk), in
+one of three ways:
+
+* ``write_replace`` swaps a folder with two renames. The previous content is kept beside
+  the target as ``<target>.previous-<id>`` and can be restored by ``recover``.
+* ``write_version`` adds a version to a table with one rename. ``current`` names the newest, so
+  readers find the old or the new table at any moment.
+* ``write_csv_file`` and ``write_parquet_file`` publish one file, replaced in one step.
 """
 
 from __future__ import annotations
@@ -117,15 +121,99 @@ def write_replace(df: DataFrame, target: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staged)
-    if expected_rows is not None:
-        written = spark.read.format(fmt).schema(df.schema).options(**(options or {})) \
-            .load(staged).count()
-        if written != expected_rows:
-            raise RuntimeError(f"staged table has {written} rows, expected {expected_rows}; "
-                               f"{target} left unchanged")
+    written = spark.read.format(fmt).schema(df.schema).options(**(options or {})).load(staged)
+    _check_rows(written, expected_rows, target)
     return swap_in(spark, staged, target)
 
 
+def _versions(spark: SparkSession, table: str) -> list[str]:
+    return sorted(d for d in list_dirs(spark, f"{table}/_versions") if d.startswith("v"))
+
+
+def current(spark: SparkSession, table: str) -> str:
+    """Where the newest version of a table lies: the table's own folder until it is rewritten."""
+    versions = _versions(spark, table)
+    return f"{table}/_versions/{versions[-1]}" if versions else table
+
+
+def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None,
+                  expected_rows: int | None = None) -> str:
+    """Store ``df`` as the newest version of the table kept at ``table`` and return its folder.
+
+    It is written beside the versions, its rows are counted, and one rename makes it the newest.
+    A job that stops before that leaves the previous version current. Older versions
+    stay for readers that have begun on them."""
+    spark = df.sparkSession
+    staged = f"{table}/_versions/.staging-{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(*partition_by or []).parquet(staged)
+    _check_rows(spark.read.schema(df.schema).parquet(staged), expected_rows, table)
+    number = int((_versions(spark, table) or ["v0"])[-1][1:]) + 1
+    version = f"{table}/_versions/v{number:09d}"
+    rename(spark, staged, version)
+    return version
+
+
+def _check_rows(written: DataFrame, expected: int | None, target: str) -> None:
+    if expected is not None and (rows := written.count()) != expected:
+        raise RuntimeError(f"staged table has {rows} rows, expected {expected}; {target} left unchanged")
+
+
+def _put_file(spark: SparkSession, staged: str, target: str) -> None:
+    """Move a finished file to ``target``. A file there is replaced in one step; a folder is
+    kept as ``<target>.previous-<id>``."""
+    if exists(spark, target) and not is_file(spark, target):
+        rename(spark, target, f"{target.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}")
+    sc = spark.sparkContext
+    fs, source = _fs(spark, staged)
+    options = sc._gateway.new_array(sc._jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = sc._jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(source), fs.makeQualified(_fs(spark, target)[1]), options)
+
+
+def _parts(spark: SparkSession, folder: str) -> list:
+    fs, p = _fs(spark, folder)
+    return sorted((s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")),
+                  key=lambda part: part.getName())
+
+
+def write_parquet_file(df: DataFrame, target: str) -> None:
+    """Publish ``df`` as one Parquet file, which a single task streams out. For reports; a table
+    too large for that belongs in a folder."""
+    spark = df.sparkSession
+    staged = staging_path(target)
+    df.repartition(1).write.parquet(staged)
+    _put_file(spark, _parts(spark, staged)[0].toString(), target)
+
+
+def write_csv_file(df: DataFrame, target: str) -> None:
+    """Publish ``df`` as one file of ';'-separated text with decimal commas and one header line.
+
+    All tasks write their lines; the storage then joins their files. Where it can't join
+    files itself, their bytes are copied through a small buffer, so rows are never held."""
+    spark = df.sparkSession
+    staged = staging_path(target)
+    csv_lines(df).write.text(staged)
+    fs, whole = _fs(spark, f"{staged}/whole.csv")
+    parts = _parts(spark, staged)
+    out = fs.create(whole)
+    out.write(bytearray(f"{csv_header(df)}\n".encode()))
+    jvm = spark.sparkContext._jvm
+    if fs.getScheme() == "hdfs":
+        out.close()
+        sources = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts))
+        for i, part in enumerate(parts):
+            sources[i] = part
+        fs.concat(whole, sources)
+    else:
+        for part in parts:
+            source = fs.open(part)
+            jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+            source.close()
+        out.close()
+    _put_file(spark, whole.toString(), target)
+
+
 def locale_csv_frame(df: DataFrame) -> DataFrame:
     """Fractional columns as text with a decimal comma and no exponent; other
     columns unchanged."""
@@ -145,12 +233,6 @@ def locale_csv_frame(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_locale_csv(df: DataFrame, target: str) -> str | None:
-    """Export as ';'-separated text with decimal commas, staged then swapped in.
-    Every part file starts with the header line."""
-    return write_replace(locale_csv_frame(df), target, fmt="csv", options=CSV_OPTIONS)
-
-
 def csv_field(c: Column, dtype: T.DataType) -> Column:
     """One field of a locale CSV line: NULL as empty, dates as yyyy-MM-dd,
     fractional numbers with a decimal comma, text quoted (inner quotes doubled)

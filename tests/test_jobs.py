@@ -1,9 +1,12 @@
 """Writing jobs: staged swaps, dated partitions, merges, exports, batches, fetches."""
 
+import csv
 import datetime as dt
+import io
 import os
 import sys
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -18,26 +21,73 @@ from catqual.sources.tables import HISTORY_COLUMNS, HISTORY_SCHEMA, Tables
 AS_OF = dt.date(2022, 11, 15)
 
 
-def test_history_rewrite_in_place_and_recover(spark, scratch):
+def test_history_rewrite_and_export(spark, scratch):
     tables = Tables(spark, data_dir("odd"))
     path = os.path.join(scratch, "history")
     tables.history().write.parquet(path)
-    counts = jobs.rewrite_history(spark, path, SNAPSHOT_RULES,
-                                  export_path=os.path.join(scratch, "history.csv"))
-    stored = spark.read.schema(HISTORY_SCHEMA).parquet(path).collect()
+    export = os.path.join(scratch, "history.csv")
+    counts = jobs.rewrite_history(spark, path, SNAPSHOT_RULES, export_path=export)
+    stored = jobs.read_partitioned_history(spark, path).collect()
     want = hist_ops.rebucket(tables.history(), SNAPSHOT_RULES).select(*HISTORY_COLUMNS).collect()
     assert same_rows(stored, want)[0]
     totals = counts.agg(F.sum("rows_before"), F.sum("rows_after")).first()
     assert totals[0] == totals[1] == len(want)
-    # a swap cut short between its two renames leaves the previous version beside
-    # the path; recover() puts it back
+    exported = spark.read.schema(HISTORY_SCHEMA).options(**storage.CSV_OPTIONS).csv(export).collect()
+    assert os.path.isfile(export) and same_rows(exported, want)[0]
+
+
+def test_history_is_readable_at_any_moment(spark, scratch, monkeypatch):
+    """Around the one rename that makes a rewritten history current, a reader finds the old rows
+    before and the new ones after; a rewrite that stops there leaves the old ones."""
+    path = os.path.join(scratch, "history")
+    history = Tables(spark, data_dir("sf0.001")).history()
+    jobs.init_history(history, path)
+    dates = lambda: sorted(str(r.run_date) for r in jobs.read_partitioned_history(spark, path).collect())
+    old, rename, seen = dates(), storage.rename, []
+
+    def watched(*args):
+        seen.append(dates())
+        if len(seen) == 1:
+            raise OSError("stopped for the test")
+        rename(*args)
+        seen.append(dates())
+
+    monkeypatch.setattr(storage, "rename", watched)
+    with pytest.raises(OSError):
+        jobs.rewrite_history(spark, path, SNAPSHOT_RULES)
+    assert dates() == old
+    jobs.rewrite_history(spark, path, SNAPSHOT_RULES)
+    new = sorted(str(r.run_date) for r in hist_ops.rebucket(history, SNAPSHOT_RULES).collect())
+    assert seen == [old, old, new] and old != new
+
+
+def test_swap_cut_short_is_recovered(spark, scratch):
+    path = os.path.join(scratch, "table")
+    storage.write_replace(spark.range(5), path)
+    # Between its two renames a swap leaves the previous version beside the path only.
     storage.rename(spark, path, path + ".previous-test")
     assert not storage.exists(spark, path)
     storage.recover(spark, path)
-    assert spark.read.schema(HISTORY_SCHEMA).parquet(path).count() == len(want)
-    exported = (spark.read.schema(HISTORY_SCHEMA).options(**storage.CSV_OPTIONS)
-                .csv(os.path.join(scratch, "history.csv")).collect())
-    assert same_rows(exported, want)[0]
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_csv_is_one_file_with_one_header(spark, scratch):
+    """Rows of several tasks, with every kind of text that needs care, over an older folder."""
+    target = os.path.join(scratch, "out.csv")
+    spark.range(3).write.csv(target)
+    # Made-up texts with separators, quotes and line breaks.
+    rows = [(i, t, i / 4) for i, t in enumerate(['a;b', 'say "x"', "two\nlines", " é ", None] * 20)]
+    table = spark.createDataFrame(rows, "id int, text string, number double").repartition(7)
+    for _ in range(2):
+        storage.write_csv_file(table, target)
+    with open(target, encoding="utf-8", newline="") as file:
+        text = file.read()
+    assert text.startswith("id;text;number\n") and text.count("id;text;number") == 1 and text.endswith("\n")
+    back = list(csv.reader(io.StringIO(text), delimiter=";"))[1:]
+    assert sorted(back) == sorted([str(i), t or "", f"{n:g}".replace(".", ",")] for i, t, n in rows)
+    storage.write_csv_file(table.limit(0), target)
+    with open(target, encoding="utf-8") as file:
+        assert file.read() == "id;text;number\n"
 
 
 def test_snapshot_write_replaces_its_date(spark, scratch):
@@ -72,30 +122,57 @@ def test_publish_round_trips(spark, scratch):
         target = os.path.join(scratch, name)
         job_queries.report_publish(spark, folder, AS_OF, target=target)
         got = job_queries.report_publish(spark, folder, AS_OF, target=target).collect()
-        assert same_rows(got, want)[0], name
+        assert same_rows(got, want)[0] and os.path.isfile(target), name
+
 
+def batch_files(path):
+    """The files of every finished batch under a report, with their time of writing."""
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+            for d, _, names in os.walk(path) for f in names if "batch=" in d}
 
-def test_batches_resume_without_rewriting(spark, scratch):
+
+def test_batches_go_on_after_a_stop(spark, scratch, monkeypatch):
+    """A run that stops in its fourth batch keeps three, and the next one scores only the rest."""
     folder = data_dir("sf0.01")
     tables = Tables(spark, folder)
     path = os.path.join(scratch, "batched")
-    # first run over a listing that holds only the first 49 eligible uids: batch 0
-    catalog_rows = bf.rows(f"{folder}/asset_catalog.parquet")
-    first_batch = set(sorted(u for u, r in bf.current_catalog(catalog_rows).items()
-                             if bf.is_eligible(r))[:49])
-    partial = tables.catalog().filter(F.col("uid").isin(sorted(first_batch)))
-    jobs.score_in_batches(spark, partial, tables.fetches(), path, AS_OF, batch_size=5)
-    before = sorted(storage.list_dirs(spark, path))
-    out = jobs.score_in_batches(spark, tables.catalog(), tables.fetches(), path, AS_OF,
-                                batch_size=5)
-    rows = out.collect()
-    uids = [r.uid for r in rows]
-    assert len(uids) == len(set(uids))
-    compat = bf.report(catalog_rows, bf.rows(f"{folder}/page_fetches.parquet"), AS_OF,
-                       compat=True)
-    assert {r.uid: r.completeness for r in rows} == {u: r["completeness"]
-                                                    for u, r in compat.items()}
-    assert set(before) <= set(storage.list_dirs(spark, path))
+    score_frame, calls = jobs.report.score_frame, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == 4:
+            raise KeyError("stopped for the test")
+        return score_frame(*args)
+
+    run = lambda: jobs.score_in_batches(spark, tables.catalog(), tables.fetches(), path, AS_OF, batch_size=3)
+    monkeypatch.setattr(jobs.report, "score_frame", stopping)
+    with pytest.raises(KeyError):
+        run()
+    before = batch_files(path)
+    assert len({os.path.dirname(f) for f in before}) == 3
+    rows = run().collect()
+    after = batch_files(path)
+    assert before.items() < after.items()
+    compat = bf.report(bf.rows(f"{folder}/asset_catalog.parquet"), bf.rows(f"{folder}/page_fetches.parquet"),
+                       AS_OF, compat=True)
+    assert sorted((r.uid, r.completeness) for r in rows) == sorted((u, r["completeness"]) for u, r in compat.items())
+    assert len(calls) == 4 + len({os.path.dirname(f) for f in after}) - 3
+    run()
+    assert batch_files(path) == after
+
+
+def test_another_date_or_landing_gives_new_scores(spark, scratch):
+    folder = data_dir("sf0.01")
+    tables = Tables(spark, folder)
+    path = os.path.join(scratch, "batched")
+    first = jobs.score_in_batches(spark, tables.catalog(), tables.fetches(), path, AS_OF, at_once=2)
+    late = jobs.score_in_batches(spark, tables.catalog(), tables.fetches(), path, "2030-01-01")
+    assert first.agg(F.sum("freshness")).first()[0] > 0 == late.agg(F.sum("freshness")).first()[0]
+    uid = min(r.uid for r in first.collect())
+    less = jobs.score_in_batches(spark, tables.catalog(), tables.fetches().filter(F.col("uid") != uid), path, AS_OF)
+    assert {r.uid for r in first.collect()} - {r.uid for r in less.collect()} == {uid}
+    none = jobs.score_in_batches(spark, tables.catalog().filter("false"), tables.fetches(), path, AS_OF)
+    assert none.count() == 0 and none.columns == first.columns
 
 
 def test_run_scoring_rerun_keeps_one_audit_row_per_dataset(spark, scratch):
@@ -211,9 +288,9 @@ def test_rewrite_keeps_a_partitioned_history_partitioned(spark, scratch):
     folder = data_dir("sf0.01")
     path = os.path.join(scratch, "history")
     job_queries.report_snapshot_write(spark, folder, AS_OF, history_path=path)
-    before = spark.read.schema(HISTORY_SCHEMA).parquet(path).count()
+    before = jobs.read_partitioned_history(spark, path).count()
     jobs.rewrite_history(spark, path, SNAPSHOT_RULES)
-    assert any(d.startswith("run_date=") for d in storage.list_dirs(spark, path))
+    assert any(d.startswith("run_date=") for d in storage.list_dirs(spark, storage.current(spark, path)))
     after = jobs.read_partitioned_history(spark, path)
     assert after.count() == before
     assert after.filter(F.col("run_date") == dt.date(2022, 8, 29)).count() == 0

@@ -4,6 +4,9 @@
 # 2022-11-01 .. 2022-11-17).
 RUN_DATE = "2022-11-15"
 
+# Scoring date of the run after it, which read only new and changed datasets again.
+REFRESH_DATE = "2022-11-17"
+
 # Reporting snapshot inspected by the history checks.
 SNAPSHOT = "2022-07-18"
 

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from catqual.session import scratch_path
+
 # CSV conventions of the spreadsheet export: ';' separator, decimal comma,
 # header line, fields quoted only when they hold ';', a quote or a line break,
 # inner quotes doubled, NULL as an empty field.
@@ -73,6 +75,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back, for steps that use it several
+    times. Its size is then known to the joins after it."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def staging_path(target: str) -> str:
     return f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
 

@@ -124,6 +124,9 @@ class Tables:
     def fetches(self) -> DataFrame:
         return read_page_fetches(self.spark, self.path("page_fetches"))
 
+    def next_fetches(self) -> DataFrame:
+        return read_page_fetches(self.spark, self.path("next_fetches"))
+
     def catalog_pages(self) -> DataFrame:
         return self.spark.read.schema(CATALOG_PAGES_SCHEMA).parquet(self.path("catalog_pages"))
 

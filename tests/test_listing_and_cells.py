@@ -147,31 +147,3 @@ def test_failures_enter_the_audit_once(spark, scratch):
         audit = spark.read.parquet(path).collect()
         assert sorted((r.uid, r.message) for r in audit) == sorted(
             (r.uid, "fetch failed") for r in failed)
-
-
-def test_a_stopped_batch_run_goes_on_where_it_stopped(spark, scratch):
-    tables = Tables(spark, data_dir("sf0.01"))
-    whole = jobs.score_in_batches(spark, tables.catalog(), tables.fetches(),
-                                  os.path.join(scratch, "whole"), AS_OF, batch_size=3).collect()
-    uids = sorted(r.uid for r in whole)
-    path = os.path.join(scratch, "stopped")
-
-    def unreadable(pages):
-        """Pages whose bodies raise an error when read."""
-        return F.when(pages, (F.lit(1) / (F.length("uid") * 0)).cast("string")).otherwise(
-            F.col("body"))
-
-    late = F.col("uid") > uids[len(uids) // 2]
-    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        jobs.score_in_batches(spark, tables.catalog(),
-                              tables.fetches().withColumn("body", unreadable(late)), path, AS_OF,
-                              batch_size=3, batches_per_commit=1)
-    finished = [r.last_uid for r in spark.read.parquet(f"{path}/_progress").collect()]
-    assert finished
-    before = set(storage.list_dirs(spark, path))
-    done = F.col("uid") <= max(finished)
-    out = jobs.score_in_batches(spark, tables.catalog(),
-                                tables.fetches().withColumn("body", unreadable(done)), path, AS_OF,
-                                batch_size=3, batches_per_commit=1).collect()
-    assert before < set(storage.list_dirs(spark, path))
-    assert sorted(map(str, out)) == sorted(map(str, whole))

@@ -39,7 +39,7 @@ def outcome_label(status: Column, good: Column) -> Column:
             .otherwise(F.concat(F.lit("http_"), status.cast("string"))))
 
 
-def page_results(fetches: DataFrame, with_body: bool = False, detail: bool = False,
+def page_results(fetches: DataFrame, with_body: bool = False, detail: bool = False, with_order: bool = False,
                  keys: tuple[str, ...] = ("uid", "page_offset")) -> DataFrame:
     """One row per page (per value of ``keys``): good (some attempt is good), the
     chosen good attempt's fetch_id and parsed items (and body if asked) and records in it.
@@ -51,7 +51,8 @@ def page_results(fetches: DataFrame, with_body: bool = False, detail: bool = Fal
     without a second shuffle.
 
     ``detail`` adds attempts (distinct fetch_ids), page_limit and last_status
-    (http_status of the page's greatest attempt).
+    (http_status of the page's greatest attempt). ``with_order`` adds the chosen attempt's number
+    and time, by which results of several landings can be ranked.
     """
     fields = ["attempt", "fetched_at", "fetch_id", "http_status", "body", "page_limit"]
     # The page key is always set; saying so up front keeps every use of the page
@@ -65,7 +66,7 @@ def page_results(fetches: DataFrame, with_body: bool = False, detail: bool = Fal
     parsed = parse_items(tried, body=F.when(F.col("http_status") == 200, F.col("body")))
 
     order = F.struct("attempt", "fetched_at", "fetch_id")
-    kept = ["fetch_id", "items", *(["body"] if with_body else [])]
+    kept = ["fetch_id", "items", *(["body"] if with_body else []), *(["attempt", "fetched_at"] if with_order else [])]
     aggs = [F.max_by(F.struct(*kept), F.when(F.col("items").isNotNull(), order)).alias("_best")]
     if detail:
         aggs += [F.size(F.collect_set("fetch_id")).cast("long").alias("attempts"),

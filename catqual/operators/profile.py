@@ -147,14 +147,17 @@ def key_groups(stream: DataFrame) -> DataFrame:
     dataset whose records share one set of keys leaves each task as a single row.
     Equal records cannot be told from records that share their keys."""
     vrec = F.col("vrec")
-    record = vrec.isNotNull()
     filled = F.map_keys(F.map_filter(vrec, lambda k, v: v.isNotNull() & ~F.is_variant_null(v)))
-    sets = (stream.select("uid", "bad", record.alias("_record"),
-                          F.array_sort(filled).alias("keys"),
-                          F.coalesce(F.array_sort(null_keys(vrec)), _empty_keys()).alias("_nulls"))
-            .groupBy("uid", "keys", "_nulls")
-            .agg(F.count_if("_record").alias("copies"), F.bool_or("bad").alias("bad")))
-    return (sets.withColumn("nk", F.explode(F.concat(F.array(_no_key()), F.col("_nulls"))))
+    return count_key_sets(stream.select(
+        "uid", "bad", vrec.isNotNull().alias("is_record"), F.array_sort(filled).alias("keys"),
+        F.coalesce(F.array_sort(null_keys(vrec)), _empty_keys()).alias("nulls")))
+
+
+def count_key_sets(records: DataFrame) -> DataFrame:
+    """``key_groups`` of records given by their keys with and without a value."""
+    sets = (records.groupBy("uid", "keys", "nulls")
+            .agg(F.count_if("is_record").alias("copies"), F.bool_or("bad").alias("bad")))
+    return (sets.withColumn("nk", F.explode(F.concat(F.array(_no_key()), F.col("nulls"))))
             .select("uid", F.col("keys").alias("row_key"), "keys", "nk", "copies", "bad"))
 
 
@@ -213,6 +216,11 @@ def dataset_stats(stream: DataFrame, key_sets: bool = False, fingerprint: bool =
     records by a digest of their content (see ``record_groups``). Without
     ``duplicates`` there is no r, and no record content is shuffled."""
     groups = record_groups(stream, fingerprint) if duplicates else key_groups(stream)
+    return group_stats(groups, key_sets, duplicates)
+
+
+def group_stats(groups: DataFrame, key_sets: bool = False, duplicates: bool = True) -> DataFrame:
+    """``dataset_stats`` from ``record_groups``, or from ``key_groups`` without ``duplicates``."""
     ks = key_stats(groups, key_sets)
     is_ds = F.col("column").isNull()
     aggs = [F.max(F.when(is_ds, F.col("n"))).alias("n"),

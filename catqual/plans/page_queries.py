@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from catqual.operators import catalog as cat_ops
 from catqual.operators import cells as cell_ops
+from catqual.operators import facts
 from catqual.operators import pages as page_ops
 from catqual.operators import profile as prof_ops
 from catqual.policy import MSG_FETCH_FAILED, PAGE_SIZE
+from catqual.sources.storage import stored
 from catqual.sources.tables import Tables
 
 
@@ -70,15 +72,16 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetched dataset: n, c, z, r and whether a page failed."""
-    stats = prof_ops.dataset_stats(_stream(spark, tables_dir))
+    stats = facts.dataset_measures(Tables(spark, tables_dir).fetches())
     return stats.select("uid", "n", "c", "z", "r", "failed")
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of two or more identical records per dataset."""
-    groups = prof_ops.record_groups(_stream(spark, tables_dir))
-    return prof_ops.duplicate_groups(groups).select(
-        "uid", "first_row_pos", F.col("copies").cast("long"))
+    fetches = Tables(spark, tables_dir).fetches()
+    known = stored(facts.record_facts(page_ops.page_results(fetches)).select("uid", "page_offset", "pos", "is_record", "digest"),
+                   "facts")
+    return facts.equal_records(fetches, known)
 
 
 def column_value_types(spark: SparkSession, tables_dir: str) -> DataFrame:

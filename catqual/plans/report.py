@@ -3,7 +3,7 @@
 ::
 
     catalog -> current row per uid -> eligible ----------------------------+
-    page_fetches -> final attempt per page -> records -> groups by content  |
+    page_fetches -> final attempt per page -> facts of records, equal ones   |
                  -> per uid: n, c, z, r, failed --------------------------> join -> scores
 
 The heavy side (records) is reduced to one row per dataset before it meets the
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from catqual.functions.columns import as_date
 from catqual.operators import catalog as cat_ops
+from catqual.operators import facts
 from catqual.operators import pages as page_ops
 from catqual.operators import profile as prof_ops
 from catqual.operators import scores
@@ -41,11 +42,13 @@ def attempts_of(fetches: DataFrame, uids: DataFrame) -> DataFrame:
     return fetches.join(F.broadcast(ids), "uid", "left_semi")
 
 
-def dataset_measures(pages: DataFrame, policy: Policy = Policy(),
+def dataset_measures(fetches: DataFrame, policy: Policy = Policy(),
                      duplicates: bool = True) -> DataFrame:
-    """Per fetched uid: failed, n, c, z, r under ``policy`` (sample cap, row key).
-    Without ``duplicates`` r may be left out, which spares shuffling the records."""
-    stream = prof_ops.record_stream(pages, policy.sample_rows)
+    """Per uid of these landed attempts: failed, n, c, z, r under ``policy`` (sample cap, row key).
+    Without ``duplicates`` r may be left out."""
+    if duplicates and policy.sample_rows is None and not (policy.underscore_key or policy.fingerprint):
+        return facts.dataset_measures(fetches)
+    stream = prof_ops.record_stream(page_ops.page_results(fetches), policy.sample_rows)
     if policy.underscore_key:
         return prof_ops.sample_stats(stream)
     return prof_ops.dataset_stats(stream, fingerprint=policy.fingerprint, duplicates=duplicates)
@@ -83,8 +86,7 @@ def dataset_table(catalog: DataFrame, fetches: DataFrame, policy: Policy = Polic
 
 def measured_table(datasets: DataFrame, fetches: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """These datasets (typed catalog rows) with the measures of their landed pages."""
-    measures = dataset_measures(page_ops.page_results(fetches), policy)
-    return datasets.join(measures, "uid", "left")
+    return datasets.join(dataset_measures(fetches, policy), "uid", "left")
 
 
 def score_frame(table: DataFrame, as_of: Column, policy: Policy = Policy(),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from catqual.functions.columns import mean_of
 from catqual.operators import catalog as cat_ops
 from catqual.operators import history as hist_ops
-from catqual.operators import pages as page_ops
 from catqual.operators import scores
 from catqual.plans import report
 from catqual.plans.defaults import RUN_DATE
@@ -24,8 +23,7 @@ def _scored_base(spark: SparkSession, tables_dir: str, policy: Policy,
     """Eligible, fetched, not failed datasets with their measures under ``policy``."""
     tables = Tables(spark, tables_dir)
     eligible = cat_ops.eligible(cat_ops.typed_current(tables.catalog()), policy)
-    pages = page_ops.page_results(report.attempts_of(tables.fetches(), eligible))
-    measures = report.dataset_measures(pages, policy, duplicates)
+    measures = report.dataset_measures(report.attempts_of(tables.fetches(), eligible), policy, duplicates)
     return eligible.join(measures.filter(~F.col("failed")), "uid")
 
 

@@ -3,16 +3,15 @@
 Both jobs read ``page_fetches`` files as a stream in file order and process
 each micro-batch with ``foreachBatch``:
 
-1. append the batch's attempt rows to a landed table, partitioned so a later
+1. store what the result needs of the batch's attempts, partitioned so a later
    step can read back only what the batch touched;
-2. recompute the result for the touched partitions from everything landed so
-   far, and replace just those partitions of the output (dynamic partition
-   overwrite).
+2. recompute the result for the touched partitions from all that is stored, and
+   replace just those partitions of the output (dynamic partition overwrite).
 
 No watermark drops a late row: a retry landing days later joins the attempts
 of its page and its partition is recomputed. A micro-batch replayed after a
-failure appends copies with the same ``fetch_id``, which every count treats as
-one attempt, and rewrites the same partitions, so the output does not change.
+failure changes nothing: the monitor treats copies with the same ``fetch_id`` as one
+attempt, and the report's batch replaces what it stored before.
 The checkpoint records which files were processed; a restart resumes there.
 """
 
@@ -22,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from catqual.operators import catalog as cat_ops
+from catqual.operators import facts
 from catqual.operators import pages as page_ops
 from catqual.plans import report
 from catqual.policy import Policy
@@ -29,8 +30,6 @@ from catqual.sources import storage
 from catqual.sources.tables import PAGE_FETCHES_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
-LANDED_SCHEMA = T.StructType(PAGE_FETCHES_SCHEMA.fields
-                             + [T.StructField("bucket", T.IntegerType(), True)])
 REPORT_BUCKETED_SCHEMA = T.StructType(REPORT_SCHEMA.fields
                                       + [T.StructField("bucket", T.IntegerType(), True)])
 
@@ -104,32 +103,39 @@ def uid_bucket(uid: Column, buckets: int) -> Column:
 
 
 def stream_quality_report(spark: SparkSession, catalog: DataFrame, fetches_path: str,
-                          report_path: str, landed_path: str, checkpoint: str, as_of,
+                          report_path: str, facts_path: str, checkpoint: str, as_of,
                           buckets: int = 256, policy: Policy = Policy(),
                           files_per_batch: int | None = None, available_now: bool = True):
     """Keep the quality report current while page responses land.
 
-    Landed attempts and the report are partitioned by a hash bucket of the
-    dataset id. Each micro-batch rescores only the datasets it touched, from all
-    attempts landed for them (read from their buckets' partitions only); the
-    other report rows of those buckets are kept as they were. The merged rows are
-    checkpointed before they replace the buckets' partitions, so the job never
-    reads a partition while overwriting it. The catalog is static."""
+    Each micro-batch parses its own pages only and stores the facts of their records
+    (``facts.record_facts``), by landing and by a hash bucket of the dataset id. The datasets it
+    touched are then scored from their facts, in which a page landed again replaces its
+    earlier result; no page is read twice. A batch that runs again after a failure
+    replaces its own facts. The other report rows of the touched buckets are kept as
+    they were. The merged rows are checkpointed before they replace the buckets'
+    partitions, so the job never reads a partition while overwriting it. The catalog is
+    static. ``policy`` must score whole datasets by their exact records."""
+    if policy.sample_rows is not None or policy.underscore_key:
+        raise ValueError("the streaming report scores whole datasets by their exact records")
+    datasets = cat_ops.eligible(cat_ops.typed_current(catalog), policy)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         bucket = uid_bucket(F.col("uid"), buckets)
-        batch.withColumn("bucket", bucket).write.mode("append").partitionBy("bucket") \
-            .parquet(landed_path)
+        pages = page_ops.page_results(batch, with_order=True)
+        new = facts.record_facts(pages, lasting=True).withColumns(
+            {"landing": F.lit(batch_id).cast("long"), "bucket": bucket})
+        new.write.mode("overwrite").options(**DYNAMIC).partitionBy("landing", "bucket").parquet(facts_path)
         touched_uids = batch.select("uid").distinct()
         touched = [r.bucket for r in
                    touched_uids.select(bucket.alias("bucket")).distinct().collect()]
         if not touched:
             return
-        landed = (s.read.schema(LANDED_SCHEMA).parquet(landed_path)
-                  .filter(F.col("bucket").isin(touched)).drop("bucket")
-                  .join(touched_uids, "uid", "left_semi"))
-        fresh = report.quality_frame(catalog, landed, as_of, policy)
+        known = (s.read.schema(new.schema).parquet(facts_path)
+                 .filter(F.col("bucket").isin(touched)).join(touched_uids, "uid", "left_semi"))
+        table = datasets.join(facts.lasting_measures(known), "uid")
+        fresh = report.score_frame(table, report.as_of_column(as_of), policy)
         if storage.exists(spark, report_path):
             kept = (s.read.schema(REPORT_BUCKETED_SCHEMA).parquet(report_path)
                     .filter(F.col("bucket").isin(touched)).drop("bucket")
@@ -138,6 +144,11 @@ def stream_quality_report(spark: SparkSession, catalog: DataFrame, fetches_path:
         rows = _checkpoint(fresh.withColumn("bucket", bucket))
         (rows.write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket")
          .parquet(report_path))
+        # A dynamic overwrite only touches partitions that get rows; the others are emptied.
+        filled = {r.bucket for r in rows.select("bucket").distinct().collect()}
+        for emptied in set(touched) - filled:
+            if storage.exists(spark, f"{report_path}/bucket={emptied}"):
+                rows.limit(0).drop("bucket").write.mode("overwrite").parquet(f"{report_path}/bucket={emptied}")
 
     return _run(fetch_stream(spark, fetches_path, files_per_batch), process, checkpoint,
                 available_now)
@@ -154,4 +165,4 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 def read_stream_report(spark: SparkSession, report_path: str) -> DataFrame:
     if not storage.exists(spark, report_path):
         return spark.createDataFrame([], REPORT_SCHEMA)
-    return spark.read.parquet(report_path).select(*REPORT_COLUMNS)
+    return spark.read.schema(REPORT_BUCKETED_SCHEMA).parquet(report_path).select(*REPORT_COLUMNS)

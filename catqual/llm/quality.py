@@ -130,7 +130,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", max_labell
                 yield pa.RecordBatch.from_arrays([part.column("y"), pa.array(bags, pa.binary())], ["y", "x"])
 
     # The chosen labels are few by the bound above.
-    rows = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("y", "text") \
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("y", "text") \
         .mapInArrow(features, "y int, x binary").collect()
     y = np.array([r.y for r in rows], np.float32)
     if len(set(y.tolist())) < 2:

@@ -21,6 +21,28 @@ ITEMS_TYPE = "array<map<string,variant>>"
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# Marks number text inside parsed values: a Unicode noncharacter, which no text may contain.
+_MARK = "\ufdd0"
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# What lies before the next number, then the number; each match begins where the last one ended.
+_NEXT_NUMBER = rf'\G((?:[^"0-9\-]|{_STRING})*+)({_NUMBER})(?=[\s,\]}}])'
+
+
+def with_number_text(body: Column) -> Column:
+    """A JSON text whose numbers are marked strings, so that parsing keeps them as written
+    (1.50 stays 1.50). ``number_text`` takes the marks off again. Other text, and whatever is
+    no valid number, stays as it is."""
+    some = body.rlike(r"[:\[,]\s*-?[0-9]")
+    return F.when(some, F.regexp_replace(body, _NEXT_NUMBER, f'$1"{_MARK}$2"')).otherwise(body)
+
+
+def number_text(record: Column) -> Column:
+    """Value texts of a record parsed from ``with_number_text``, with the numbers as they were written."""
+    return F.transform_values(record, lambda k, v: F.when(
+        v.contains(_MARK), F.regexp_replace(v, f'"{_MARK}([^"]*)"|^{_MARK}', "$1")).otherwise(v))
+
+
 def parse_items(df: DataFrame, name: str = "items", body: Column | None = None) -> DataFrame:
     """Adds the body (column ``body`` by default) as an array of row maps; NULL unless
     all of it is one JSON array of objects (a JSON null element also makes it NULL).

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catqual.functions.json_values import parse_items
+from catqual.functions.json_values import parse_items, with_number_text
 
 
 def good_attempt(status: Column, items: Column) -> Column:
@@ -40,7 +40,7 @@ def outcome_label(status: Column, good: Column) -> Column:
 
 
 def page_results(fetches: DataFrame, with_body: bool = False, detail: bool = False, with_order: bool = False,
-                 keys: tuple[str, ...] = ("uid", "page_offset")) -> DataFrame:
+                 keys: tuple[str, ...] = ("uid", "page_offset"), numbers_as_text: bool = False) -> DataFrame:
     """One row per page (per value of ``keys``): good (some attempt is good), the
     chosen good attempt's fetch_id and parsed items (and body if asked) and records in it.
 
@@ -52,7 +52,8 @@ def page_results(fetches: DataFrame, with_body: bool = False, detail: bool = Fal
 
     ``detail`` adds attempts (distinct fetch_ids), page_limit and last_status
     (http_status of the page's greatest attempt). ``with_order`` adds the chosen attempt's number
-    and time, by which results of several landings can be ranked.
+    and time, by which results of several landings can be ranked. ``numbers_as_text`` keeps numbers as
+    they were written, for ``json_values.number_text``.
     """
     fields = ["attempt", "fetched_at", "fetch_id", "http_status", "body", "page_limit"]
     # The page key is always set; saying so up front keeps every use of the page
@@ -63,7 +64,8 @@ def page_results(fetches: DataFrame, with_body: bool = False, detail: bool = Fal
     gathered = (keyed.select(*keys, F.struct(*fields).alias("a"))
                 .groupBy(*keys).agg(F.collect_set("a").alias("_atts")))
     tried = gathered.select(*keys, F.explode("_atts").alias("a")).select(*keys, "a.*")
-    parsed = parse_items(tried, body=F.when(F.col("http_status") == 200, F.col("body")))
+    body = with_number_text(F.col("body")) if numbers_as_text else F.col("body")
+    parsed = parse_items(tried, body=F.when(F.col("http_status") == 200, body))
 
     order = F.struct("attempt", "fetched_at", "fetch_id")
     kept = ["fetch_id", "items", *(["body"] if with_body else []), *(["attempt", "fetched_at"] if with_order else [])]

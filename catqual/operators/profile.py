@@ -9,12 +9,11 @@ so the page bodies are parsed and shuffled exactly once per query:
 
 1. ``record_stream``: one row per record of each good page, plus one status row
    (no record) per page that failed or is empty, carrying ``bad``.
-2. ``record_groups``: aggregate on ``(uid, row key, null key)``. The row key is
-   the exact content of a record (key order ignored); each record also emits
-   one row, without content, per key holding JSON null. The shuffle is keyed on
-   content, so one large dataset spreads over every task, and a dataset made of one
-   repeated row combines map-side to one row per task. Where equal records need not
-   be found, ``key_groups`` counts records by their keys and shuffles no values.
+2. ``key_groups``: count records by their keys, which shuffles no values. Landed pages get
+   their equal records from ``facts``. For any other table, ``record_groups`` aggregates on
+   ``(uid, row key, null key)``: the row key is the exact content of a record (key order
+   ignored), and each record also emits one row, without content, per key holding JSON
+   null. That shuffle is keyed on content, so one large dataset spreads over every task.
 3. ``key_stats``: each group row contributes to its dataset's columns and to a
    dataset-level row (column NULL) holding n, r and filled cells; aggregated
    on ``(uid, column)``, one row per dataset column.
@@ -161,12 +160,6 @@ def count_key_sets(records: DataFrame) -> DataFrame:
             .select("uid", F.col("keys").alias("row_key"), "keys", "nk", "copies", "bad"))
 
 
-def duplicate_groups(groups: DataFrame) -> DataFrame:
-    """Groups of two or more equal records: (uid, first_row_pos, copies)."""
-    return (groups.filter(F.col("nk").isNull() & (F.col("copies") > 1))
-            .select("uid", "first_row_pos", "copies"))
-
-
 def _contributions(groups: DataFrame, key_sets: bool) -> DataFrame:
     copies = F.col("copies")
     primary = F.col("nk").isNull()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catqual.functions.json_values import number_text
 from catqual.operators import catalog as cat_ops
 from catqual.operators import cells as cell_ops
 from catqual.operators import facts
@@ -25,6 +26,12 @@ def _stream(spark: SparkSession, tables_dir: str, cap: int | None = None) -> Dat
     return prof_ops.record_stream(_pages(spark, tables_dir), cap)
 
 
+def _text_records(spark: SparkSession, tables_dir: str, cap: int | None = None) -> DataFrame:
+    pages = page_ops.page_results(Tables(spark, tables_dir).fetches(), numbers_as_text=True)
+    records = prof_ops.text_records(prof_ops.record_stream(pages, cap))
+    return records.withColumn("record", number_text(F.col("record")))
+
+
 def _eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat_ops.eligible(cat_ops.typed_current(Tables(spark, tables_dir).catalog()))
 
@@ -38,12 +45,12 @@ def landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per dataset record: (uid, row_pos, record map of key to text)."""
-    return prof_ops.text_records(_stream(spark, tables_dir))
+    return _text_records(spark, tables_dir)
 
 
 def dataset_sample(spark: SparkSession, tables_dir: str, cap: int = 1000) -> DataFrame:
     """The records with the ``cap`` smallest row positions of each dataset."""
-    return prof_ops.text_records(_stream(spark, tables_dir, cap))
+    return _text_records(spark, tables_dir, cap)
 
 
 def failed_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,8 +17,7 @@ from catqual.functions.json_values import parse_items
 from catqual.operators import cells as cell_ops
 from catqual.operators import listing
 from catqual.plans import job_queries, jobs, listing_queries, page_queries
-from catqual.sources import storage
-from catqual.sources.tables import CATALOG_FIELDS, CATALOG_PAGES_SCHEMA, CATALOG_SCHEMA, Tables
+from catqual.sources.tables import CATALOG_FIELDS, CATALOG_PAGES_SCHEMA, CATALOG_SCHEMA, PAGE_FETCHES_SCHEMA
 
 AS_OF = dt.date(2022, 11, 15)
 FOLDERS = ["sf0.01", "odd"]
@@ -147,3 +146,20 @@ def test_failures_enter_the_audit_once(spark, scratch):
         audit = spark.read.parquet(path).collect()
         assert sorted((r.uid, r.message) for r in audit) == sorted(
             (r.uid, "fetch failed") for r in failed)
+
+
+def test_numbers_keep_their_text(spark, scratch):
+    """Numbers stay as written, at the top and inside nested values, and strings are left alone."""
+    written = ["1.50", "1e5", "-0.0", "1E+2", "12345678901234567890123", "0"]
+    text = r'say \"1.50\": [2, 3.0]\\'
+    row = "{" + ",".join(f'"n{i}" : {n} ' for i, n in enumerate(written)) + f''',"s":"{text}","t":"2.50","o":{{"b":[1.0,"1.0",{{"c":2.50}}],"a":-3.10}},"z":null,"y":true}}'''
+    bodies = [f"[{row}]", '[{"a":01}]', '[{"a":1.}]', '[{"a":1}{"a":2}]', '[{"a":-}]', "[" + ",".join(['{"a":1.0,"b":"x, 5"}'] * 30_000) + "]"]
+    rows = [(i, f"u{i}", 0, 1000, 1, dt.datetime(2022, 11, 1), 200, b, None) for i, b in enumerate(bodies)]
+    spark.createDataFrame(rows, PAGE_FETCHES_SCHEMA).write.parquet(f"{scratch}/page_fetches.parquet")
+    got = {}
+    for r in page_queries.json_records(spark, scratch).collect():
+        got.setdefault(r.uid, []).append(r.record)
+    assert set(got) == {"u0", "u5"}
+    assert got["u0"] == [{**{f"n{i}": n for i, n in enumerate(written)}, "s": 'say "1.50": [2, 3.0]\\', "t": "2.50",
+                          "o": '{"a":-3.10,"b":[1.0,"1.0",{"c":2.50}]}', "z": None, "y": "true"}]
+    assert len(got["u5"]) == 30_000 and all(r == {"a": "1.0", "b": "x, 5"} for r in got["u5"])

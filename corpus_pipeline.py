@@ -29,11 +29,11 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def distinct_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that stand in an earlier document too. A document of which nothing
     remains stays as an empty text."""
-    cut = substrings.without_repeats(docs, carried=("lang", "source"), characters=True)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cut = substrings.without_repeats(docs, carried=tuple(others), characters=True)
     text = F.col("kept").cast("string")
-    made = {"text": text, "lang": F.col("carried.lang"), "source": F.col("carried.source"),
-            "n_chars": F.length(text).cast("long")}
-    return cut.select("doc_id", *(c.alias(name) for name, c in made.items()))
+    made = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select(*((made[c] if c in made else F.col("carried")[c]).alias(c) for c in docs.columns))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,8 +43,9 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document's tokens in training sequences of 2,048."""
-    return packing.packed_pieces(packing.pieces(docs, packing.vocabulary()))
+    """Place every document's tokens in training sequences of 2,048. A row is a piece of a
+    document with its token ``ids``; the pieces of one ``sequence_id``, by ``offset``, are a sequence."""
+    return packing.packed_pieces(packing.pieces(docs, packing.vocabulary(), with_ids=True))
 
 
 STAGES = [

@@ -7,7 +7,8 @@ from conftest import data_dir
 
 def test_stages(spark):
     folder = data_dir("sf0.001")
-    docs = read_table(spark, folder, "documents")
+    # Columns of a user's own, under names that the stages use themselves.
+    docs = read_table(spark, folder, "documents").selectExpr("*", "lang AS id", "source AS kept", "n_chars AS y", "doc_id AS label")
     columns, counts, size = docs.columns, [docs.count()], [docs.selectExpr("sum(n_chars)").first()[0]]
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, folder), "stage")
@@ -17,7 +18,14 @@ def test_stages(spark):
     assert counts[0] > counts[1] > counts[2] == counts[3] > counts[4] > 0
     assert size[3] < size[2]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert packed.select("doc_id").distinct().count() == counts[4]
+    rows = packed.select("doc_id", "sequence_id", "offset", "length", "ids").collect()
+    assert len({r.doc_id for r in rows}) == counts[4]
+    assert all(len(r.ids) == r.length for r in rows)
+    sequences = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == len(sequences.setdefault(r.sequence_id, []))
+        sequences[r.sequence_id] += r.ids
+    assert max(map(len, sequences.values())) <= 2048
 
 
 def test_empty_corpus(spark):

@@ -44,8 +44,8 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place every document's tokens in training sequences of 2,048. A row is a piece of a
-    document with its token ``ids``; the pieces of one ``sequence_id``, by ``offset``, are a sequence."""
-    return packing.packed_pieces(packing.pieces(docs, packing.vocabulary(), with_ids=True))
+    document and its place; ``packing.token_sequences`` gives the token ids themselves."""
+    return packing.packed_pieces(packing.pieces(docs, packing.vocabulary()))
 
 
 STAGES = [

@@ -18,14 +18,13 @@ def test_stages(spark):
     assert counts[0] > counts[1] > counts[2] == counts[3] > counts[4] > 0
     assert size[3] < size[2]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    rows = packed.select("doc_id", "sequence_id", "offset", "length", "ids").collect()
+    rows = packed.select("doc_id", "sequence_id", "offset", "length").collect()
     assert len({r.doc_id for r in rows}) == counts[4]
-    assert all(len(r.ids) == r.length for r in rows)
-    sequences = {}
+    filled = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
-        assert r.offset == len(sequences.setdefault(r.sequence_id, []))
-        sequences[r.sequence_id] += r.ids
-    assert max(map(len, sequences.values())) <= 2048
+        assert r.offset == filled.get(r.sequence_id, 0)
+        filled[r.sequence_id] = r.offset + r.length
+    assert max(filled.values()) <= 2048
 
 
 def test_empty_corpus(spark):

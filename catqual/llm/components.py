@@ -18,7 +18,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Alternates two steps until nothing changes: every node links its larger
     neighbours to its smallest one, then its smaller neighbours. Both are a
     pre-aggregated minimum and an equality join, so a node with very many links
-    stays spread over tasks, and chains shorten by half or more each time.
+    stays spread over tasks, and chains shorten by half or more each time. The joins are
+    merge joins, since a broadcast in every step would fill the driver's memory.
     """
     high, low = F.greatest(a, b).alias("u"), F.least(a, b).alias("v")
     edges = stored(links.where(F.col(a) != F.col(b)).select(high, low).distinct(), "links")
@@ -37,12 +38,12 @@ def _toward_larger(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of it and its neighbours."""
     both = edges.union(edges.select("v", "u"))
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    larger = both.where("v > u").join(least, "u", "left")
+    larger = both.where("v > u").join(least.hint("merge"), "u", "left")
     return larger.select(F.col("v").alias("u"), F.coalesce("m", "u").alias("v")).distinct()
 
 
 def _toward_smaller(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = edges.join(least.hint("merge"), "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(least.select("u", F.col("m").alias("v"))).distinct()

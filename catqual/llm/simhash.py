@@ -1,15 +1,16 @@
 """SimHash near-duplicates: texts whose 64-bit fingerprints differ in few bits.
 
-To find fingerprints within ``distance`` bits, each is cut into distance // 2 + 1
-segments. Two such fingerprints differ by at most one bit in one segment at least, so
-they agree on that segment with one bit left out. Every segment with each of its bits
-left out in turn is an index key; an equality join on the keys finds the candidates
-and its condition checks the whole distance.
+To find fingerprints within ``distance`` bits, each is cut into distance + 2 segments.
+Two such fingerprints agree on two whole segments at least, so every two segments together
+are an index key; an equality join on the keys finds the candidates and its condition
+checks the whole distance. Where there are very many fingerprints, one more segment is cut
+and the keys are three segments long, so that they stay selective.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from catqual.llm.components import connected_components
 from catqual.llm.frames import id_order, read_table, stored, texts, without_ids
 
 BITS = 64
+# From here on, keys of two segments would find too many candidates.
+_MANY = 10_000_000
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -54,33 +57,33 @@ def fingerprints(docs: DataFrame, shingle: int = 4, doc_id: str = "doc_id",
     return rows.mapInArrow(make, f"id {rows.schema['id'].dataType.simpleString()}, fp long")
 
 
-def near_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
+def near_pairs(prints: DataFrame, distance: int = 4, agreeing: int = 2) -> DataFrame:
     """Pairs (a, b), a < b, of distinct fingerprints ``fp`` that differ in at most
-    ``distance`` bits, each once."""
-    cuts = np.linspace(0, BITS, distance // 2 + 2).astype(int).tolist()
-    segments = list(zip(cuts[:-1], cuts[1:]))
+    ``distance`` bits, each once. A key is made of ``agreeing`` segments."""
+    cuts = np.linspace(0, BITS, distance + agreeing + 1).astype(int).tolist()
+    segments = range(distance + agreeing)
 
-    def mask(first: int, last: int, without: int | None = None) -> Column:
-        bits = sum(1 << i for i in range(first, last) if i != without)
+    def mask(*chosen: int) -> Column:
+        bits = sum(1 << i for s in chosen for i in range(cuts[s], cuts[s + 1]))
         return F.lit(bits - (1 << BITS) if bits >> 63 else bits)
 
-    keys = F.array(*(F.struct(F.lit(bit).alias("bit"), F.col("fp").bitwiseAND(mask(a, b, bit)).alias("rest"))
-                     for a, b in segments for bit in range(a, b)))
+    kinds = list(combinations(segments, agreeing))
+    keys = F.array(*(F.struct(F.lit(n).alias("kind"), F.col("fp").bitwiseAND(mask(*kind)).alias("rest"))
+                     for n, kind in enumerate(kinds)))
     index = prints.select("fp").distinct().select("fp", F.explode(keys).alias("key"))
-    index = index.select("fp", "key.bit", "key.rest")
+    index = index.select("fp", "key.kind", "key.rest")
     left, right = index.withColumnRenamed("fp", "a"), index.withColumnRenamed("fp", "b")
     differ = F.col("a").bitwiseXOR(F.col("b"))
 
-    # Pairs often share several keys. Only the first one counts: in the first segment
-    # that differs by at most one bit, the differing bit or else the lowest.
-    earlier, first = F.lit(True), []
-    for a, b in segments:
-        here = F.bit_count(differ.bitwiseAND(mask(a, b)))
-        first.append(earlier & left["bit"].between(a, b - 1) & ((left["bit"] == a) | (here == 1)))
-        earlier = earlier & (here > 1)
-    matched = (left["bit"] == right["bit"]) & (left["rest"] == right["rest"]) & (F.col("a") < F.col("b")) \
-        & (F.bit_count(differ) <= distance) & reduce(Column.__or__, first)
-    return left.join(right, matched).select("a", "b")
+    # Pairs often share several keys. Only that of the first segments they agree on counts.
+    def first(kind: tuple[int, ...]) -> Column:
+        skipped = [s for s in range(kind[-1]) if s not in kind]
+        return reduce(Column.__and__, (differ.bitwiseAND(mask(s)) != 0 for s in skipped), F.lit(True))
+
+    matched = (left["kind"] == right["kind"]) & (left["rest"] == right["rest"]) & (F.col("a") < F.col("b")) \
+        & (F.bit_count(differ) <= distance) \
+        & reduce(Column.__or__, ((left["kind"] == n) & first(kind) for n, kind in enumerate(kinds)))
+    return left.join(right.hint("merge"), matched).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, doc_id: str = "doc_id",
@@ -89,15 +92,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, doc_id
 
     Returns one row per input row: ``id``, ``fp`` and ``component``, the smallest id
     of its group. Texts without words share fingerprint 0 and link like any other. Rows
-    without an id take part; a group of only such rows has a null component.
+    without an id take part; a group of only such rows has a null component. All joins are
+    merge joins: a broadcast would gather links or classes on the driver.
     """
     prints = stored(fingerprints(docs, shingle, doc_id, text), "fingerprints")
-    roots = connected_components(near_pairs(prints, distance))
+    roots = connected_components(near_pairs(prints, distance, 2 if prints.count() < _MANY else 3))
     classes = prints.groupBy("fp").agg(F.min("id").alias("first"))
-    classes = stored(classes.join(roots, F.col("fp") == F.col("node"), "left")
+    classes = stored(classes.join(roots.hint("merge"), F.col("fp") == F.col("node"), "left")
                      .select("fp", "first", F.coalesce("component", "fp").alias("root")), "classes")
     groups = classes.groupBy("root").agg(F.min("first").alias("component"))
-    return prints.join(classes.join(groups, "root").select("fp", "component"), "fp") \
+    named = classes.join(groups.hint("merge"), "root").select("fp", "component")
+    return prints.join(named.hint("merge"), "fp") \
         .select("id", "fp", "component")
 
 

@@ -6,6 +6,7 @@ import pytest
 import xxhash
 
 from catqual.llm import simhash
+from catqual.llm.components import _toward_larger, _toward_smaller, connected_components
 from catqual.llm.frames import read_table
 from conftest import data_dir
 from corpus_rows import documents
@@ -57,6 +58,22 @@ def test_pairs_of_close_fingerprints(spark, distance):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_keys_of_three_segments_find_the_same_pairs(spark):
+    values = [0x0123456789ABCDEF ^ flip for flip in (0, 1, 0b1111, 0b11111, 1 << 40 | 1 << 50, 0x1111 << 30)]
+    prints = spark.createDataFrame([(v,) for v in values], "fp long")
+    assert sorted(simhash.near_pairs(prints, 4, 3).collect()) == sorted(simhash.near_pairs(prints, 4).collect())
+
+
+def test_links_and_classes_are_not_gathered_on_the_driver(spark):
+    """Small tables, which Spark would broadcast if it were free to choose."""
+    groups = simhash.near_duplicates(documents(spark, [(5, "a b c d e"), (3, "A b c d e"), (9, "x y")]))
+    pairs = simhash.near_pairs(spark.createDataFrame([(1,), (3,)], "fp long"))
+    links = connected_components(pairs)
+    for found in (groups, pairs, _toward_smaller(_toward_larger(links.toDF("u", "v")))):
+        found.collect()
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_rows(spark):
     rows = [(5, "a b c d e"), (3, "A b  c d e"), (3, "A b  c d e"), (None, "a b c d e"), (7, None), (6, ""),
             (8, " \n"), (9, "x"), (10, "word " * 60_000)]

@@ -1,25 +1,37 @@
-"""Toxicity: a convolutional text classifier, trained in numpy.
+"""Toxicity: a convolutional text classifier, trained on all labelled texts at once.
 
 A word is embedded by the hashes of its four-letter parts and of itself, so unseen forms of
 a known word look like it. Filters over one, two and three words in a row slide over the
 whole text, and the strongest answer of each decides, wherever in the text it stands.
+
+Each task improves the model on its share of the labelled texts, and what the tasks changed
+is averaged. After a few such rounds the texts kept from the fit set the thresholds.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catqual.llm.frames import packed, portions, read_table
+from catqual.llm.frames import packed, portions, read_table, stored
 
 THRESHOLD = 0.5
 WIDTHS = (1, 2, 3)
 _FILTERS, _SIZE, _BITS = 12, 12, 16
 _LETTERS = 32
 _PORTION = 2 << 20
+_BATCH = 48
+# Texts read in all while learning, at least; fewer labelled texts are read more often.
+_VISITS = 28_800
+# Labelled texts for each task that learns, and how many such tasks there are at most.
+_SHARE, _TASKS = 16_000, 48
+_SLICES = 16
 
 _WORD = np.zeros(256, bool)
 _WORD[list(b"abcdefghijklmnopqrstuvwxyz0123456789'")] = True
@@ -146,18 +158,24 @@ def scores(model: dict, texts: pa.Array) -> np.ndarray:
     return _sigmoid(_logits(model, texts) - model["middle"])
 
 
-def fit(texts: pa.Array, y: np.ndarray, share: np.ndarray, steps: int = 600, batch: int = 48, rate: float = 0.3,
-        blank: float = 0.3, seed: int = 7) -> dict:
-    """Learn from texts, labels of 0 or 1 and weights, by ``steps`` Adagrad updates over shuffled batches.
-
-    In every batch some distinct words are blanked out, so that no text is known by one word."""
-    random = np.random.default_rng(seed)
+def untrained(random: np.random.Generator) -> tuple[dict, dict]:
+    """A model to begin with, and the sums of squared gradients that slow its updates."""
     draw = lambda *shape, by: random.normal(0, by, shape).astype(np.float32)
     model = {"table": draw((2 << _BITS) + 1, _SIZE, by=0.3), "bias": np.zeros(len(WIDTHS) * _FILTERS, np.float32),
              "weigh": draw(len(WIDTHS) * _FILTERS, by=0.3), "weigh0": np.zeros(1, np.float32), "middle": 0.0}
     model |= {f"filters{w}": draw(w, _SIZE, _FILTERS, by=0.3) for w in WIDTHS}
     model["table"][-1] = 0
-    squares = {k: np.full_like(v, 1e-3) for k, v in model.items() if k != "middle"}
+    return model, {k: np.full_like(v, 1e-3) for k, v in model.items() if k != "middle"}
+
+
+def fit(texts: pa.Array, y: np.ndarray, share: np.ndarray, steps: int = 600, batch: int = _BATCH, rate: float = 0.3,
+        blank: float = 0.3, seed: int = 7, begun: tuple[dict, dict] | None = None) -> dict:
+    """Learn from texts, labels of 0 or 1 and weights, by ``steps`` Adagrad updates over shuffled batches.
+    What ``untrained`` returned, given as ``begun``, is improved in place.
+
+    In every batch some distinct words are blanked out, so that no text is known by one word."""
+    random = np.random.default_rng(seed)
+    model, squares = begun or untrained(random)
     words, first, parts, begin = encode(*packed(pc.utf8_lower(texts)))
     last, ends = np.append(first[1:], len(words)), np.append(begin[1:], len(parts))
     order = []
@@ -227,56 +245,122 @@ def threshold(score: np.ndarray, y: np.ndarray, share: np.ndarray) -> float:
     return float((score[max(best - 1, 0)] + score[min(best, len(score) - 1)]) / 2)
 
 
-def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", language: str = "lang", max_labelled: int = 6000,
-          longest: int = 1 << 15) -> dict | float:
-    """Fit the classifier on at most ``max_labelled`` labelled documents of up to ``longest``
-    characters, half of each label where there are enough, chosen by a hash of their id. They are
-    weighted so that the labels count as often as among all labelled rows.
-
-    A fifth of them is kept from the fit and sets the thresholds: one for all, which becomes a score
-    of 0.5, and one for each value of the column ``language`` that has at least ten documents of
-    both labels there (``limits`` in the result). The language is no input of a score.
+def _telling(model: dict, texts: pa.Array, limit: int = _PORTION) -> pa.Array:
+    """A text beyond ``limit`` bytes is learned from by its most toxic piece, which decides its score."""
+    data, _ = packed(texts)
+    if len(texts) > 1 or len(data) <= limit:
+        return texts
+    pieces = [p.tobytes().decode(errors="ignore") for p in _cut(packed(pc.utf8_lower(texts))[0], limit)]
+    return pa.array([max(pieces, key=lambda p: _logits(model, pa.array([p]))[0])])
+
+
+def _changes(begun: tuple[dict, dict], passes: int, seed: int):
+    """Improves the model on a task's texts; returns in slices what that changed."""
+    def changes(batches):
+        model, squares = ({k: np.copy(v) for k, v in part.items()} for part in begun)
+        seen = 0
+        for batch in portions(batches, "t", 2 * _PORTION):
+            y = batch.column("y").to_numpy()
+            fit(_telling(model, batch.column("t")), y, np.ones(len(y), np.float32), math.ceil(passes * len(y) / _BATCH),
+                seed=seed + seen, begun=(model, squares))
+            seen += len(y)
+        if seen:
+            change = _flat((model, squares)) - _flat(begun)
+            task = TaskContext.get().partitionId()
+            yield pa.RecordBatch.from_pylist([{"slice": n, "task": task, "texts": seen, "change": some.tobytes()}
+                                              for n, some in enumerate(np.array_split(change, _SLICES))],
+                                             pa.schema({"slice": pa.int32(), "task": pa.int32(), "texts": pa.int64(),
+                                                        "change": pa.binary()}))
+    return changes
+
+
+def _flat(begun: tuple[dict, dict]) -> np.ndarray:
+    return np.concatenate([part[k].ravel() for part in begun for k in begun[1]])
+
+
+def _mean(slices: pa.Table) -> pa.Table:
+    """The mean change of each number, among the tasks whose texts changed it: few know a rare word."""
+    slices = slices.sort_by("task")
+    total = weight = 0
+    for texts, change in zip(slices["texts"].to_pylist(), slices["change"]):
+        change = np.frombuffer(change.as_buffer(), np.float32)
+        total, weight = total + texts * change, weight + texts * (change != 0)
+    mean = (total / np.maximum(weight, 1)).astype(np.float32)
+    return pa.table({"slice": slices["slice"][:1], "change": pa.array([mean.tobytes()], pa.binary())})
+
+
+def _trained(rows: DataFrame, number: int, rounds: int) -> dict:
+    """The model that all of the ``number`` rows (t, y) taught."""
+    begun = untrained(np.random.default_rng(7))
+    rows = rows.coalesce(min(_TASKS, math.ceil(number / _SHARE)))
+    for turn in range(rounds):
+        passes = math.ceil(_VISITS / rounds / number)
+        changed = rows.mapInArrow(_changes(begun, passes, number * turn), "slice int, task int, texts long, change binary") \
+            .groupBy("slice").applyInArrow(_mean, "slice int, change binary").toArrow().sort_by("slice")
+        change, at = np.frombuffer(b"".join(changed["change"].to_pylist()), np.float32), 0
+        for part in begun:
+            for k in begun[1]:
+                part[k] += change[at:at + part[k].size].reshape(part[k].shape)
+                at += part[k].size
+    return begun[0]
+
+
+def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", language: str = "lang", rounds: int = 3) -> dict | float:
+    """Fit the classifier on the whole texts of all labelled documents.
+
+    A fifth of them, chosen by a hash of their id, is kept from the fit and sets the thresholds: one
+    for all, which becomes a score of 0.5, and one for each value of the column ``language`` that has
+    at least ten documents of both labels there (``limits`` in the result). The language is no input
+    of a score.
 
     With only one label, or none, the result is that constant score (0.5 for none).
     """
-    known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("id"), F.col(label).cast("int").alias("y"))
-    counts = dict(known.groupBy("y").count().collect())
-    chosen = [known.where(F.col("y") == y).orderBy(F.xxhash64("id"), "id").limit(max_labelled // 2) for y in (0, 1)]
+    known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col("doc_id").alias("id")).agg(F.max(F.col(label).cast("int")).alias("y"))
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").alias("t"), F.col(language).cast("string").alias("lang"))
-    # The chosen labels are few by the bound above. Of a repeated id, one row serves.
-    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").where(F.length("t") <= longest) \
-        .groupBy("id").agg(F.max(F.struct("y", "t", "lang")).alias("r")).orderBy(F.xxhash64("id"), "id").select("r.*").toArrow()
-    y = rows["y"].to_numpy()
-    if len(set(y.tolist())) < 2:
-        return float(y[0]) if len(y) else float(next(iter(counts))) if len(counts) == 1 else 0.5
-    share = np.array([counts.get(k, 0) / max(1, (y == k).sum()) for k in (0, 1)], np.float32)[y]
-    text = rows["t"].combine_chunks()
-    kept = np.arange(len(y)) % 5 == 4
-    if len(set(y[kept].tolist())) < 2 or len(set(y[~kept].tolist())) < 2:
-        kept[:] = False
-    model = fit(text.filter(pa.array(~kept)), y[~kept], share[~kept]) | {"limits": {}}
-    if kept.any():
-        score = _logits(model, text.filter(pa.array(kept)))
-        model["middle"] = threshold(score, y[kept], share[kept])
-        spoken = np.array(rows["lang"].to_pylist(), object)[kept]
+    # Of a repeated id, one row serves.
+    rows = stored(texts.where(F.col("t").isNotNull()).join(known, "id").groupBy("id").agg(F.max(F.struct("y", "t", "lang")).alias("r"))
+                  .select("r.*", (F.pmod(F.xxhash64("id"), F.lit(5)) == 4).alias("kept"), F.xxhash64("id").alias("place"))
+                  .sortWithinPartitions("place").drop("place"), "labelled")
+    counts = {(r.kept, r.y): r["count"] for r in rows.groupBy("kept", "y").count().collect()}
+    found = {y for _, y in counts}
+    if len(found) < 2:
+        single = found or {r.y for r in known.select("y").distinct().collect()}
+        return float(*single) if len(single) == 1 else 0.5
+    apart = len(counts) == 4
+    fitted = rows.where(~F.col("kept")) if apart else rows
+    model = _trained(fitted.select("t", "y"), sum(n for (kept, _), n in counts.items() if not (apart and kept)), rounds) | {"limits": {}}
+    if apart:
+        # Scores are counted in steps of 1/64, so that the counts stay few however many texts there are.
+        score = F.round(F.greatest(F.lit(-30), F.least(F.lit(30), "logit")) * 64) / 64
+        bins = _judged(rows.where("kept").select("y", "lang", F.col("t").alias("text")), model, _logits, "y int, lang string, logit double") \
+            .groupBy("lang", "y", score.alias("score")).count().toArrow()
+        score, y, share = (bins[c].to_numpy() for c in ("score", "y", "count"))
+        model["middle"] = threshold(score, y, share)
+        spoken = np.array(bins["lang"].to_pylist(), object)
         for name in {s for s in spoken.tolist() if s is not None}:
             here = spoken == name
-            if np.bincount(y[kept][here], minlength=2).min() >= 10:
-                limit = threshold(score[here], y[kept][here], share[kept][here]) - model["middle"]
-                model["limits"][name] = float(_sigmoid(limit))
+            if np.bincount(y[here], share[here], minlength=2).min() >= 10:
+                model["limits"][name] = float(_sigmoid(threshold(score[here], y[here], share[here]) - model["middle"]))
     return model
 
 
+def _judged(rows: DataFrame, model: dict | float, judge, schema: str) -> DataFrame:
+    """``rows`` with what ``judge`` says of their last column, the text, in its place."""
+    def judged(batches):
+        for batch in portions(batches, "text", _PORTION):
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(judge(model, batch.column("text")))],
+                                             [c.split()[0] for c in schema.split(", ")])
+    return rows.mapInArrow(judged, schema)
+
+
 def scored(docs: DataFrame, model: dict | float, language: str = "lang") -> DataFrame:
     """(id, score, limit) of every row's whole text; nulls and empty texts are scored as empty.
     ``limit`` is the score from which a text in its language counts as toxic."""
-    def score(batches):
-        for batch in portions(batches, "text", _PORTION):
-            values = np.full(batch.num_rows, model) if isinstance(model, float) else scores(model, batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), pa.array(values)], ["id", "lang", "score"])
+    def score(model, texts):
+        return np.full(len(texts), model) if isinstance(model, float) else scores(model, texts)
 
     rows = docs.select(F.col("doc_id").alias("id"), F.col(language).cast("string").alias("lang"), F.col("text").alias("text"))
-    found = rows.mapInArrow(score, f"id {rows.schema['id'].dataType.simpleString()}, lang string, score double")
+    found = _judged(rows, model, score, f"id {rows.schema['id'].dataType.simpleString()}, lang string, score double")
     limit = F.lit(THRESHOLD)
     for name, value in ({} if isinstance(model, float) else model["limits"]).items():
         limit = F.when(F.col("lang") == name, value).otherwise(limit)

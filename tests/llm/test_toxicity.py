@@ -104,3 +104,28 @@ def test_odd_texts_and_labels(spark):
         scores = [r.score for r in toxicity.scored(docs, toxicity.learn(docs, known)).collect()]
         assert len(scores) == len(ODD) + 21 and all(0 <= s <= 1 for s in scores)
     assert toxicity.scored(documents(spark, []), 0.5).count() == 0
+
+
+def test_every_labelled_text_teaches(spark, monkeypatch):
+    """Long texts serve to learn as short ones do, and so do those that only one of several tasks reads."""
+    monkeypatch.setattr(toxicity, "_VISITS", 600)
+    monkeypatch.setattr(toxicity, "_SHARE", 15)
+    docs = documents(spark, [("vile " if i % 2 else "nice ") + f"word{i} " * 5000 for i in range(60)]).repartition(4)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    scores = {r.id: r.score for r in toxicity.scored(docs, toxicity.learn(docs, labels)).collect()}
+    assert np.mean([(scores[i] >= 0.5) == i % 2 for i in scores]) > 0.9
+
+
+def test_mean_of_what_tasks_changed():
+    """A number counts only for the tasks that changed it, by how many texts they read."""
+    changes = [np.array(c, np.float32).tobytes() for c in ([1, 2, 0], [5, 0, 0])]
+    mean = toxicity._mean(pa.table({"slice": [0, 0], "task": [1, 0], "texts": [3, 1], "change": pa.array(changes, pa.binary())}))
+    assert np.frombuffer(mean["change"][0].as_py(), np.float32).tolist() == [2, 2, 0]
+
+
+def test_piece_that_tells(spark):
+    model = small_model(["good day to you all", "bad bad night", "fine", "so bad"] * 5, [0, 1, 0, 1] * 5)
+    text = pa.array(["good day " * 300 + "bad bad night " + "good day " * 300])
+    piece = toxicity._telling(model, text, 1000)
+    assert "bad night" in piece[0].as_py() and len(piece[0].as_py()) <= 1000
+    assert toxicity._telling(model, text).equals(text)

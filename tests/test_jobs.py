@@ -300,3 +300,12 @@ def test_rewrite_keeps_a_partitioned_history_partitioned(spark, scratch):
     report_rows = score_queries.quality_report(spark, folder, AS_OF).count()
     assert again.count() == before + report_rows
     assert again.filter(F.col("run_date") == AS_OF).count() == report_rows
+
+
+def test_tasks_read_little_of_a_stored_table(spark, monkeypatch):
+    monkeypatch.setattr(storage, "TASK_BYTES", 1 << 16)
+    most = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    rows = storage.stored(spark.range(0, 20000, 1, 1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text")), "rows")
+    tasks = storage.stored(rows.select(F.spark_partition_id().alias("task")), "tasks")
+    assert tasks.count() == 20000 and tasks.groupBy("task").count().agg(F.max("count")).first()[0] < 5000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == most

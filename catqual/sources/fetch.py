@@ -77,24 +77,28 @@ class LandedPages:
     The requests are joined with the table, so it can lie wherever Spark reads. As the
     portal does, a page past a dataset's last one is an empty array; other pages that
     the table lacks are answered 404.
+
+    Bodies only meet the requests for them. A few requests are sent to the table's tasks, so
+    that asking for the next pages of one dataset moves no other page.
     """
 
     def __init__(self, pages: DataFrame):
         self.pages = pages.select("uid", "page_offset", "body")
 
     def fetch(self, plan: DataFrame, run_id: str) -> DataFrame:
+        page = ["uid", "page_offset"]
+        held = self.pages.join(plan, page)
+        lacking = plan.join(self.pages.select(*page), page, "left_anti")
         last = self.pages.groupBy("uid").agg(F.max("page_offset").alias("_last"))
-        past = F.col("page_offset") > F.col("_last")
-        found = F.col("body").isNotNull() | F.coalesce(past, F.lit(False))
+        past = F.coalesce(F.col("page_offset") > F.col("_last"), F.lit(False))
+        lacking = lacking.join(last, "uid", "left").withColumn("body", F.when(past, "[]"))
         key = F.xxhash64(F.lit(run_id), "uid", "page_offset", "first_attempt")
-        rows = plan.join(self.pages, ["uid", "page_offset"], "left").join(last, "uid", "left")
-        return rows.select(
+        return held.unionByName(lacking.select(*held.columns)).select(
             F.shiftrightunsigned(key, 1).alias("fetch_id"), "uid", "page_offset", "page_limit",
             F.col("first_attempt").cast("int").alias("attempt"),
             F.current_timestamp().alias("fetched_at"),
-            F.when(found, 200).otherwise(404).cast("int").alias("http_status"),
-            F.when(past, "[]").otherwise(F.col("body")).alias("body"),
-            F.lit(None).cast("string").alias("error"))
+            F.when(F.col("body").isNotNull(), 200).otherwise(404).cast("int").alias("http_status"),
+            "body", F.lit(None).cast("string").alias("error"))
 
 
 def attempt_id(run_id: str, uid: str, offset: int, attempt: int) -> int:

@@ -302,6 +302,31 @@ def test_rewrite_keeps_a_partitioned_history_partitioned(spark, scratch):
     assert again.filter(F.col("run_date") == AS_OF).count() == report_rows
 
 
+def test_a_few_requests_move_no_other_pages(spark, scratch):
+    """Pages made up for the test: asking for two of them shuffles no body, and a page past the
+    last one is empty, a missing one 404."""
+    path = os.path.join(scratch, "pages")
+    spark.range(3000).selectExpr("concat('u', id % 3) AS uid", "id div 3 * 1000 AS page_offset",
+                                 "concat('[{\"a\": \"', sha2(cast(id AS string), 512), '\"}]') AS body").write.parquet(path)
+    asked = storage.stored(spark.createDataFrame(
+        [("u0", 1000, 1000, 1), ("u1", 999000, 1000, 1), ("u2", 1000000, 1000, 1), ("u2", 5, 1000, 1), ("x", 0, 1000, 1)],
+        "uid string, page_offset long, page_limit int, first_attempt int").coalesce(1), "asked")
+    small = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(small)
+    spark.conf.set(small, "20000")
+    try:
+        got = fetch.LandedPages(spark.read.parquet(path)).fetch(asked, "run")
+        rows = {(r.uid, r.page_offset): (r.http_status, r.body) for r in got.collect()}
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(small, before)
+    assert len(rows) == 5 and rows["u0", 1000][0] == 200 and rows["u1", 999000][1].startswith("[{")
+    assert rows["u2", 1000000] == (200, "[]") and rows["u2", 5] == rows["x", 0] == (404, None)
+    final = plan.split("Initial Plan")[0]
+    joined = [line for line in final.splitlines() if "SortMergeJoin" in line and "Inner" in line]
+    assert "BroadcastHashJoin [uid" in final and not joined
+
+
 def test_tasks_read_little_of_a_stored_table(spark, monkeypatch):
     monkeypatch.setattr(storage, "TASK_BYTES", 1 << 16)
     most = spark.conf.get("spark.sql.files.maxPartitionBytes")

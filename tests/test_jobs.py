@@ -161,6 +161,37 @@ def test_batches_go_on_after_a_stop(spark, scratch, monkeypatch):
     assert batch_files(path) == after
 
 
+def test_many_batches_take_few_steps(spark, scratch, monkeypatch):
+    """Each batch has its own folder, one without scored datasets too, however few steps there are.
+    A run that stops goes on with the batches that have none."""
+    folder = data_dir("sf0.01")
+    tables = Tables(spark, folder)
+    score_frame, calls = jobs.report.score_frame, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise KeyError("stopped for the test")
+        return score_frame(*args)
+
+    run = lambda path: jobs.score_in_batches(spark, tables.catalog(), tables.fetches(), path, AS_OF, batch_size=2)
+    monkeypatch.setattr(jobs, "BATCH_STEPS", 4)
+    monkeypatch.setattr(jobs.report, "score_frame", stopping)
+    path = os.path.join(scratch, "batched")
+    with pytest.raises(KeyError):
+        run(path)
+    before = batch_files(path)
+    rows = run(path).collect()
+    assert before and before.items() < batch_files(path).items()
+    assert len(calls) <= 3 + 2
+    batches = {d for _, dirs, _ in os.walk(path) for d in dirs if d.startswith("batch=")}
+    assert batches == {f"batch={k}" for k in range(len(batches))} and len(batches) > 4
+    compat = bf.report(bf.rows(f"{folder}/asset_catalog.parquet"), bf.rows(f"{folder}/page_fetches.parquet"),
+                       AS_OF, compat=True)
+    assert sorted((r.uid, r.completeness) for r in rows) == sorted((u, r["completeness"]) for u, r in compat.items())
+    assert all(r.batch <= s.batch for r, s in zip(*(sorted(rows, key=lambda r: r.uid)[k:] for k in (0, 1))))
+
+
 def test_another_date_or_landing_gives_new_scores(spark, scratch):
     folder = data_dir("sf0.01")
     tables = Tables(spark, folder)

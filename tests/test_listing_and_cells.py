@@ -122,6 +122,16 @@ def test_spellings_of_one_value(spark, name):
     assert want and sorted(got) == sorted(want)
 
 
+def test_spellings_of_odd_cells(spark):
+    """Ties, blank texts, cells that come twice, and cells without a dataset or a text."""
+    rows = [("u", "tie", "b a"), ("u", "tie", "B a"), ("u", "tie", "b  a"), ("u", "blank", ""), ("u", "blank", " "), ("u", "blank", " "),
+            ("u", "twice", "x"), ("u", "twice", "X"), ("u", "twice", "x"), ("u", "one", "y"), ("u", "one", "y"),
+            (None, "c", "a"), (None, "c", "A"), ("u", None, "a "), ("u", None, "a"), ("u", "none", None), ("u", "none", None), ("u", "none", "")]
+    cells = spark.createDataFrame(rows, "uid string, column string, value string")
+    assert {tuple(r) for r in cell_ops.spelling_variants(cells).collect()} == {
+        ("u", "tie", "B a", 3, 3, 2), ("u", "blank", " ", 2, 3, 1), ("u", "twice", "x", 2, 3, 1), (None, "c", "A", 2, 2, 1), ("u", None, "a", 2, 2, 1)}
+
+
 def test_portal_run_leaves_the_same_tables_when_repeated(spark, scratch):
     folder = data_dir("odd")
 

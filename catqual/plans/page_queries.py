nonconforming_cells: look up broken columns instead of shuffling all cells

Symptom: nonconforming_cells shuffled about five times the size of the landed pages it reads, and parsed every page twice.
Evidence: The join of all cells with their column's format wrote 273 MB for 13.9 million cells, though few columns have a cell that breaks the format; the two sides of the join each parsed the pages.
Fix: Only columns with a cell that breaks the format are kept and stored, so Spark knows their size and sends them to the cells while they are few; where they are many it still shuffles. Parsed records are stored once for both readings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1435 -> 1111 s, shuffle 4.23 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 3.49 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 739 -> 403 MB; at 6 GB of input CPU 7758 -> 5569 s, shuffle 27.16 -> 10.41 GB, spill 2.39 -> 0.00 GB, read 5.37 -> 22.52 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 1275 -> 369 MB; with hot keys, at 1 GB of input CPU 1764 -> 1095 s, shuffle 4.23 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 3.49 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 739 -> 403 MB.

@@ -100,7 +100,8 @@ def column_value_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nonconforming_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells that break the number or date format of their column, for owners to correct."""
-    return cell_ops.nonconforming(cell_ops.cells(json_records(spark, tables_dir)))
+    records = stored(json_records(spark, tables_dir), "records")
+    return cell_ops.nonconforming(cell_ops.cells(records))
 
 
 def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

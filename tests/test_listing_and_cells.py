@@ -106,6 +106,19 @@ def test_cells_against_the_format_of_their_column(spark, name):
     assert want and sorted(got) == sorted(want)
 
 
+def test_formats_of_odd_cells(spark):
+    """Cells that come twice, blank ones, and cells without a dataset, a column or a text."""
+    rows = [*[("u", i, "n", "1.5") for i in range(9)], ("u", 9, "n", "x"), ("u", 10, "n", " "), ("u", 10, "n", " "),
+            *[("u", i, "d", "2022-01-31T00") for i in range(19)], ("u", 20, "d", "2022-02-30"), ("u", 21, "d", None),
+            *[("u", i, "e", "2022-01-31") for i in range(18)], ("u", 20, "e", "7"), ("u", 21, "e", None),
+            *[("u", i, "even", "3") for i in range(5)], ("u", 0, "blank", ""), ("u", 0, "text", "a"), ("u", 1, "text", "1"),
+            *[(None, i, "n", v) for i, v in enumerate(["1"] * 9 + ["x"])], *[("u", i, None, v) for i, v in enumerate(["1"] * 9 + ["x"])]]
+    cells = spark.createDataFrame(rows, "uid string, row_pos long, column string, value string")
+    got = collections.Counter(tuple(r) for r in cell_ops.nonconforming(cells).collect())
+    assert got == {("u", 9, "n", "x", "number"): 1, ("u", 10, "n", " ", "number"): 2, ("u", 20, "d", "2022-02-30", "date"): 1,
+                   ("u", 21, "d", None, "date"): 1, ("u", 20, "e", "7", "date"): 1, ("u", 21, "e", None, "date"): 1}
+
+
 @pytest.mark.parametrize("name", FOLDERS)
 def test_spellings_of_one_value(spark, name):
     groups = collections.defaultdict(collections.Counter)
